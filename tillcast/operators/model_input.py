@@ -28,15 +28,17 @@ def manifest_frame(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, feature_name string")
 
 
-def model_input_table(features: DataFrame, manifest: list[str], spec: SalesSpec = SalesSpec()) -> DataFrame:
+def model_input_table(features: DataFrame, manifest: list[str], spec: SalesSpec = SalesSpec(),
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Labelled rows as (row_id, label, features array<float>) in manifest order.
 
     A missing feature stays NULL; the list always has one entry per name.
+    ``carry`` names extra columns to keep after the features.
     """
     label = nan_to_null(F.col(spec.value))
     values = [nan_to_null(F.col(f"`{n}`").cast("double")).cast("float") for n in manifest]
     return (features.filter(label.isNotNull())
-            .select(spec.row_id, label.cast("double").alias("label"), F.array(*values).alias("features")))
+            .select(spec.row_id, label.cast("double").alias("label"), F.array(*values).alias("features"), *carry))
 
 
 def feature_means(model_input: DataFrame, width: int) -> list[float]:
