@@ -74,6 +74,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+                 ) -> DataFrame:
+    """A streaming read of a table's parquet files in ``data_dir``.
+
+    The folder is watched for files of the table (``name.parquet`` and
+    ``name*.parquet`` files added later), with the declared schema.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name]).format("parquet")
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
     """Read one parquet table; with ``declared`` the schema is given, not inferred.
 
