@@ -154,3 +154,19 @@ def leak_free_features(df: DataFrame, spec: SalesSpec = SalesSpec(), train_ids:
     joined = base.join(history, spec.row_id, "left")
     lag_fill = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in spec.lag_columns}
     return joined.withColumns(lag_fill).select(*base.columns, *spec.history_columns, *spec.customer_columns)
+
+
+def previous_value(df: DataFrame, spec: SalesSpec = SalesSpec(), partitions: int | None = None) -> DataFrame:
+    """Each line's customer's previous sales value (NULL for a first line).
+
+    Lines are ordered as for the history features; the previous line is the
+    one a position earlier, looked up with a join on the unique position.
+    Columns: row_id, prev_value.
+    """
+    narrow = _narrow(df, spec)
+    order = [F.col(spec.key), F.col(spec.order_ts).asc_nulls_last(), F.col(spec.row_id)]
+    positioned = global_positions(narrow, order, partitions)
+    before = positioned.select((F.col(POS) + 1).alias(POS), F.col(spec.key).alias("_prev_key"),
+                               F.col(_VALUE).alias("_prev"))
+    return (positioned.join(before, POS, "left")
+            .select(spec.row_id, F.when(F.col("_prev_key") == F.col(spec.key), F.col("_prev")).alias("prev_value")))
