@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.operators import features as feat
 from tillcast.operators import model_input as mi
 from tillcast.operators import splits
-from tillcast.sources.tables import order_lines
+from tillcast.sources.csv_exports import parse_export_lines
+from tillcast.sources.tables import csv_exports, order_lines
 from tillcast.spec import SalesSpec
 
 
@@ -64,3 +65,8 @@ def leak_free_feature_table(spark: SparkSession, data_dir: str, spec: SalesSpec
     lines = feat.with_order_ts(order_lines(spark, data_dir))
     train_ids = splits.chronological_split(lines).filter(~F.col("is_test")).select("row_id")
     return feat.leak_free_features(lines.drop("order_ts"), spec, train_ids)
+
+
+def parse_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines as typed order rows, with broken lines marked by reason."""
+    return parse_export_lines(csv_exports(spark, data_dir))
