@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import evaluation, profiling
 from tillcast.operators.features import with_order_ts
+from tillcast.operators.sizing import broadcast_if_small
 from tillcast.sources.tables import holiday_calendar, order_lines
 from tillcast.functions.dates import calendar_columns, holiday_flag, parse_order_ts
 from tillcast.spec import SalesSpec
@@ -60,8 +61,8 @@ def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday flags from the default six dates and from the holiday calendar.
 
     The calendar's distinct dates are joined on the order time's midnight; a
-    time of day other than 00:00 never matches. The calendar is a few rows a
-    year, so it is broadcast once its distinct dates are known.
+    time of day other than 00:00 never matches. The distinct dates are at
+    most one per calendar day, and are broadcast after their count is checked.
     """
     spec = SalesSpec()
     df = with_order_ts(order_lines(spark, data_dir))
@@ -69,7 +70,7 @@ def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("_hit", F.lit(1)))
     midnight = F.when(F.col("order_ts") == F.to_date("order_ts").cast("timestamp_ntz"), F.to_date("order_ts"))
     return (df.select("row_id", "order_ts", midnight.alias("_day"))
-            .join(F.broadcast(days), "_day", "left")
+            .join(broadcast_if_small(days), "_day", "left")
             .select("row_id",
                     holiday_flag(F.col("order_ts"), spec.holidays).alias("is_holiday_default"),
                     F.coalesce(F.col("_hit"), F.lit(0)).alias("is_holiday_calendar")))
