@@ -49,3 +49,21 @@ def test_exports_match_python_csv(spark, tiny_dir, odd_dir, folder):
         if fields:
             assert got[k].CUSTOMERNAME == (None if fields[13] in bc.MISSING else fields[13])
             assert got[k].TERRITORY == (fields[21] or None)
+
+
+def test_read_sales_csv_file(spark, tmp_path):
+    from tillcast.sources.csv_exports import read_sales_csv
+    # Made-up file, written as Latin-1 bytes.
+    text = ('ORDERDATE,CUSTOMERNAME,SALES,TERRITORY,QUANTITY\n'
+            '2/4/2003 0:00,"Café Nord, Ltd",120.5,NA,3\n'
+            '12/25/2003 0:00,"The ""Blue"" Shop",NA,EMEA,4\n'
+            '7/4/2004 0:00,Müller AG,80,,5\n')
+    path = tmp_path / "sales.csv"
+    path.write_bytes(text.encode("latin-1"))
+    df = read_sales_csv(spark, str(path))
+    rows = df.collect()
+    assert df.columns == ["ORDERDATE", "CUSTOMERNAME", "SALES", "TERRITORY", "QUANTITY"]
+    assert dict(df.dtypes)["SALES"] == "double" and dict(df.dtypes)["QUANTITY"] == "bigint"
+    assert [r.CUSTOMERNAME for r in rows] == ["Café Nord, Ltd", 'The "Blue" Shop', "Müller AG"]
+    assert [r.SALES for r in rows] == [120.5, None, 80.0]
+    assert [r.TERRITORY for r in rows] == ["NA", "EMEA", None]

@@ -93,3 +93,17 @@ def test_score_requests_matches_row_scoring(spark, tiny_dir, ts):
             assert len(r.predictions) == r.n_records
         else:
             assert r.predictions is None and r.reason in ("bad_json", "bad_shape", "bad_value")
+
+
+def test_cross_validation_shares_fits_exactly(spark, ts):
+    from pyspark.sql import functions as F
+    cands = [training.Candidate(6, 3, 0.3), training.Candidate(3, 3, 0.3), training.Candidate(4, 2, 0.5)]
+    data = ts.vectors(ts.train).withColumn("fold", F.col("fold") % 2)
+    got = training.trees.cross_validate_boosted(data, cands, folds=2, parallelism=4)
+    for c, score in zip(cands, got):
+        errs = []
+        for f in range(2):
+            model = training.trees.boosted_trees(TreeParams(c.num_trees, c.max_depth, c.learning_rate)).fit(
+                data.filter(F.col("fold") != f))
+            errs.append(training.trees.mae(model, data.filter(F.col("fold") == f)))
+        assert abs(score - sum(errs) / 2) < 1e-6

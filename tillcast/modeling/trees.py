@@ -119,7 +119,9 @@ def cross_validate_boosted(train: DataFrame, candidates: Sequence[Candidate], fo
     for c in candidates:
         key = (c.max_depth, c.learning_rate)
         groups[key] = max(groups.get(key, 0), c.num_trees)
-    tasks = [(key, f) for key in groups for f in range(folds)]
+    # Costliest fits first, so the last running fits are short ones.
+    tasks = sorted(((key, f) for key in groups for f in range(folds)),
+                   key=lambda t: -(groups[t[0]] * 2 ** t[0][0]))
 
     def run(task):
         (depth, rate), f = task
@@ -144,7 +146,7 @@ def cross_validate_forest(train: DataFrame, settings: Sequence[tuple[int, int]],
     A forest grows all its trees level by level in shared passes over the
     data, so each setting is simply fitted on its own.
     """
-    tasks = [(s, f) for s in settings for f in range(folds)]
+    tasks = sorted(((s, f) for s in settings for f in range(folds)), key=lambda t: -(t[0][0] * 2 ** t[0][1]))
 
     def run(task):
         (trees, depth), f = task

@@ -39,6 +39,11 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.data_profile(order_lines(spark, data_dir))
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first lines of the order table in load order."""
+    return profiling.preview(order_lines(spark, data_dir), ["row_id"], n)
+
+
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest readable order time, with dated and undated counts."""
     return profiling.order_date_range(order_lines(spark, data_dir))

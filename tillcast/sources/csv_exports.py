@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,3 +77,52 @@ def parse_export_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS
             .select("line_id", "file_name", "line_no",
                     F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
                     "reason", *typed))
+
+
+def typed_columns(raw: DataFrame, columns: Sequence[str], missing: Sequence[str] = MISSING_TOKENS,
+                  literal: Sequence[str] = ("TERRITORY",), types: T.StructType = ORDER_LINES_SCHEMA) -> list[Column]:
+    """Text columns to typed columns: missing tokens to NULL, then a safe cast."""
+    kinds = {f.name: f.dataType for f in types.fields}
+    out = []
+    for name in columns:
+        raw_col = F.col(f"`{name}`")
+        value = F.when(raw_col != "", raw_col) if name in literal else F.when(~raw_col.isin(*missing), raw_col)
+        target = kinds.get(name, T.StringType())
+        out.append((value if isinstance(target, T.StringType) else value.try_cast(target)).alias(name))
+    return out
+
+
+def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
+                   missing: Sequence[str] = MISSING_TOKENS, literal: Sequence[str] = ("TERRITORY",),
+                   types: T.StructType = ORDER_LINES_SCHEMA) -> DataFrame:
+    """Read CSV files with a header into typed columns.
+
+    Every column is first read as text, and the missing-value tokens become
+    NULL before any typing, so one ``NA`` cannot turn a numeric column into
+    text. Columns named in ``types`` are cast to their type; any other column
+    becomes bigint or double when all its remaining values read as such (one
+    aggregation pass decides), else stays text. Malformed lines are kept with
+    NULLs (permissive mode).
+    """
+    header = spark.read.option("header", True).option("encoding", encoding).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    raw = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+           .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+    known = {f.name for f in types.fields}
+    unknown = [c for c in header if c not in known and c not in literal]
+    inferred = list(types.fields)
+    if unknown:
+        checks = []
+        for c in unknown:
+            v = F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`"))
+            checks += [F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"{c}\u0001long"),
+                       F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0001double"),
+                       F.count(v).alias(f"{c}\u0001n")]
+        row = raw.agg(*checks).first().asDict()
+        for c in unknown:
+            if row[f"{c}\u0001n"] and row[f"{c}\u0001long"] == 0:
+                inferred.append(T.StructField(c, T.LongType()))
+            elif row[f"{c}\u0001n"] and row[f"{c}\u0001double"] == 0:
+                inferred.append(T.StructField(c, T.DoubleType()))
+    return raw.select(*typed_columns(raw, header, missing, literal, T.StructType(inferred)))
