@@ -82,6 +82,18 @@ class TrainingSet:
     def pipeline(self, tree_model, means: list[float] | None = None) -> PipelineModel:
         return trees.scoring_model(self.manifest, means or self.means, tree_model)
 
+    def train_vectors(self) -> DataFrame:
+        """Training rows as vectors, checkpointed once.
+
+        Every tree of a fit runs several small Spark jobs, and each job ships
+        the lineage of its input; reading a checkpoint keeps that lineage
+        short (it nearly halves fit time) and survives lost executors.
+        """
+        if "train_vectors" not in self.fits:
+            work_dir(self.frame.sparkSession)
+            self.fits["train_vectors"] = self.vectors(self.train).checkpoint(eager=True)
+        return self.fits["train_vectors"]
+
 
 def _partitions(n: int) -> int:
     return max(1, min(4096, math.ceil(n / 20_000)))
@@ -108,11 +120,11 @@ def build_training_set(lines: DataFrame, spec: SalesSpec = SalesSpec(), leak_fre
             "is_test", splits.hash_unit(F.col("row_id"), seed, "holdout") < F.lit(float(test_fraction)))
     labelled = splits.cv_folds(labelled, folds, seed)
     named = mi.feature_columns(labelled, manifest)
-    counts = named.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m")).collect()
+    frame = trees.persist(trees.stable_layout(named, _partitions(lines.count())))
+    counts = frame.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m")).collect()
     by_flag = {r.is_test: r for r in counts}
     n_train = by_flag[False].n if False in by_flag else 0
     n_test = by_flag[True].n if True in by_flag else 0
-    frame = trees.persist(trees.stable_layout(named, _partitions(n_train + n_test)))
     means = _column_means(frame.filter(~F.col("is_test")), manifest)
     train_mean = float(by_flag[False].m) if False in by_flag else 0.0
     return TrainingSet(manifest, means, frame, n_train, n_test, train_mean)
@@ -133,7 +145,7 @@ def fitted_boosted(ts: TrainingSet, params: TreeParams) -> PipelineModel:
     """Boosted trees fitted on all training rows (reused within the session)."""
     key = ("gbt", params)
     if key not in ts.fits:
-        model = trees.boosted_trees(params).fit(ts.vectors(ts.train))
+        model = trees.boosted_trees(params).fit(ts.train_vectors())
         ts.fits[key] = ts.pipeline(model)
     return ts.fits[key]
 
@@ -217,7 +229,7 @@ def staged_holdout_error(spark: SparkSession, data_dir: str, max_depth: int = 5,
                          num_trees: int = 200) -> DataFrame:
     """Holdout MAE of the first k trees of one long model, k = 1 .. num_trees."""
     ts = training_set(spark, data_dir)
-    model = trees.boosted_trees(TreeParams(num_trees, max_depth, learning_rate)).fit(ts.vectors(ts.train))
+    model = trees.boosted_trees(TreeParams(num_trees, max_depth, learning_rate)).fit(ts.train_vectors())
     staged = trees.staged_mae(model, ts.vectors(ts.test))
     return spark.createDataFrame([(k + 1, float(v)) for k, v in enumerate(staged)], "k int, test_mae double")
 
@@ -230,7 +242,7 @@ def log_target_model(spark: SparkSession, data_dir: str, params: TreeParams = Tr
     """
     ts = training_set(spark, data_dir)
     plain = _metrics(test_predictions(ts, fitted_boosted(ts, params)), ts.train_mean)["mae"]
-    train = ts.vectors(ts.train.filter(F.col("label") >= 0)).withColumn("log_label", F.log1p("label"))
+    train = ts.train_vectors().filter(F.col("label") >= 0).withColumn("log_label", F.log1p("label"))
     log_model = trees.boosted_trees(params, label="log_label").fit(train)
     pred = log_model.transform(ts.vectors(ts.test)).select(
         F.col("label").alias("actual"), F.expm1("prediction").alias("predicted"))
@@ -255,7 +267,7 @@ def _grid_scores(spark: SparkSession, data_dir: str, leak_free: bool = False, gr
     def build():
         ts = training_set(spark, data_dir, leak_free=leak_free)
         cands = grid_candidates(grid)
-        scores = trees.cross_validate_boosted(ts.vectors(ts.train), cands, grid.folds, grid.seed, parallelism)
+        scores = trees.cross_validate_boosted(ts.train_vectors(), cands, grid.folds, grid.seed, parallelism)
         return list(zip(cands, scores))
     return _memo(spark, data_dir, ("grid", leak_free, grid), build)
 
@@ -287,7 +299,7 @@ def sampled_parameter_search(spark: SparkSession, data_dir: str, n_candidates: i
     """Random search: each sampled setting scored by 5-fold cross-validated MAE."""
     ts = training_set(spark, data_dir)
     cands = sampled_candidates(n_candidates, seed)
-    scores = trees.cross_validate_boosted(ts.vectors(ts.train), cands, 5, seed, parallelism)
+    scores = trees.cross_validate_boosted(ts.train_vectors(), cands, 5, seed, parallelism)
     best = min(range(len(cands)), key=lambda i: (scores[i], i))
     rows = [(i + 1, c.num_trees, c.max_depth, c.learning_rate, float(scores[i]), i == best)
             for i, c in enumerate(cands)]
@@ -304,9 +316,9 @@ def random_forest_comparison(spark: SparkSession, data_dir: str, parallelism: in
     gbt_model = fitted_boosted(ts, TreeParams(best.num_trees, best.max_depth, best.learning_rate))
     gbt_test = _metrics(test_predictions(ts, gbt_model), ts.train_mean)["mae"]
     settings = [(t, d) for t in (50, 100, 200) for d in (3, 5, 7)]
-    rf_scores = trees.cross_validate_forest(ts.vectors(ts.train), settings, 5, 42, parallelism)
+    rf_scores = trees.cross_validate_forest(ts.train_vectors(), settings, 5, 42, parallelism)
     i = min(range(len(settings)), key=lambda j: (rf_scores[j], settings[j]))
-    rf = trees.random_forest(*settings[i]).fit(ts.vectors(ts.train))
+    rf = trees.random_forest(*settings[i]).fit(ts.train_vectors())
     rf_test = _metrics(test_predictions(ts, ts.pipeline(rf)), ts.train_mean)["mae"]
     return spark.createDataFrame([("boosted_trees", float(gbt_cv), float(gbt_test)),
                                   ("random_forest", float(rf_scores[i]), float(rf_test))],
@@ -392,7 +404,7 @@ def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = training_set(spark, data_dir)
     best = _best(_grid_scores(spark, data_dir))
     means = _column_means(ts.frame, ts.manifest)
-    data = ts.vectors(ts.frame, means)
+    data = ts.vectors(ts.frame, means).checkpoint(eager=True)
     tree_model = trees.boosted_trees(TreeParams(best.num_trees, best.max_depth, best.learning_rate)).fit(data)
     model = ts.pipeline(tree_model, means)
     train_mae = trees.mae(tree_model, data)
