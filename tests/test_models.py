@@ -107,3 +107,20 @@ def test_cross_validation_shares_fits_exactly(spark, ts):
                 data.filter(F.col("fold") != f))
             errs.append(training.trees.mae(model, data.filter(F.col("fold") == f)))
         assert abs(score - sum(errs) / 2) < 1e-6
+
+
+def test_training_report_tables(spark, tiny_dir, tmp_path):
+    grid = training.GridSpec(num_trees=(3, 6), max_depth=(2,), learning_rate=(0.3,), folds=2)
+    report = training.build_training_report(spark, tiny_dir, grid=grid)
+    v = report.values
+    assert v["rmse"] >= v["mae"] > 0 and v["best_num_trees"] in (3, 6) and v["best_max_depth"] == 2
+    assert v["n_train"] + v["n_test"] == report.model.transform(
+        training.training_set(spark, tiny_dir).frame).count()
+    worst = report.worst_predictions.collect()
+    assert [r.rank for r in worst] == list(range(1, 11))
+    assert all(worst[i].error >= worst[i + 1].error for i in range(9))
+    assert report.top_features.count() == 15
+    weeks = report.weekly_error.collect()
+    assert sum(r.n_rows for r in weeks) <= v["n_test"]
+    training.write_report(report, str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report" / "metrics")).count() == 8

@@ -340,10 +340,11 @@ class TrainingReport:
     values: dict
 
 
-def build_training_report(spark: SparkSession, data_dir: str, leak_free: bool = False) -> TrainingReport:
+def build_training_report(spark: SparkSession, data_dir: str, leak_free: bool = False,
+                          grid: GridSpec = GridSpec()) -> TrainingReport:
     """Tune, fit the winner on the training rows, and build every report table."""
     ts = training_set(spark, data_dir, leak_free=leak_free)
-    best = _best(_grid_scores(spark, data_dir, leak_free))
+    best = _best(_grid_scores(spark, data_dir, leak_free, grid))
     model = fitted_boosted(ts, TreeParams(best.num_trees, best.max_depth, best.learning_rate))
     preds = test_predictions(ts, model)
     m = _metrics(preds, ts.train_mean)
