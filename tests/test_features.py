@@ -106,3 +106,24 @@ def test_leak_free_features_never_read_the_current_line(spark, tiny_dir):
     c = feature_table(bumped, spec).filter(F.col("row_id") == target).select(*history).first()
     d = feature_table(df, spec).filter(F.col("row_id") == target).select(*history).first()
     assert c != d
+
+
+def test_hot_customer_is_split_across_segments(spark):
+    # Made-up lines: one customer owns a third of them; others are small;
+    # some lines lack a customer, a sale or a readable date.
+    rng = random.Random(11)
+    rows = []
+    for i in range(1, 3001):
+        cust = "Hot Co" if i % 3 == 0 else (None if i % 97 == 0 else f"C{rng.randint(1, 40)}")
+        day = pd.Timestamp("2004-01-01") + pd.Timedelta(days=rng.randint(0, 60))
+        text = "TBD" if i % 89 == 0 else f"{day.month}/{day.day}/{day.year} 0:00"
+        sales = None if i % 53 == 0 else (float("nan") if i % 59 == 0 else round(rng.uniform(-50, 500), 2))
+        rows.append((i, text, cust, sales))
+    pdf = pd.DataFrame(rows, columns=["row_id", "ORDERDATE", "CUSTOMERNAME", "SALES"])
+    df = spark.createDataFrame(rows, "row_id long, ORDERDATE string, CUSTOMERNAME string, SALES double")
+    spec = SalesSpec(segment_rows=100)
+    table = feature_table(df, spec, partitions=7)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "_seg" in plan
+    got = table.toPandas().set_index("row_id").sort_index()
+    _compare(got, brute.features(pdf))
