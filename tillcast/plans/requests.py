@@ -6,10 +6,14 @@ requests are checked against exactly the names a model of that table uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators import requests as rq
 from tillcast.operators.model_input import feature_manifest
+from tillcast.session import new_run_dir
 from tillcast.sources.tables import order_lines, request_log
 from tillcast.spec import SalesSpec
 
@@ -24,9 +28,18 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each distinct request, with the reason."""
+    """Accept or reject each distinct request, with the reason.
+
+    The outcome is written once to a run folder; the rejected requests and
+    their reasons are written beside it as a side table for follow-up.
+    """
     parsed, _ = _parsed(spark, data_dir)
-    return rq.request_validation(parsed)
+    folder = new_run_dir(spark, "requests")
+    rq.request_validation(parsed).write.mode("overwrite").parquet(os.path.join(folder, "validation"))
+    outcome = spark.read.parquet(os.path.join(folder, "validation"))
+    (outcome.filter(F.col("status") == "rejected").select("request_id", "reason")
+     .write.mode("overwrite").parquet(os.path.join(folder, "rejected")))
+    return outcome
 
 
 def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
