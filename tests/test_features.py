@@ -127,3 +127,13 @@ def test_hot_customer_is_split_across_segments(spark):
     assert "_seg" in plan
     got = table.toPandas().set_index("row_id").sort_index()
     _compare(got, brute.features(pdf))
+
+
+def test_leak_free_ramp(spark):
+    got = {r.row_id: r for r in leak_free_features(_ramp(spark), SalesSpec(segment_rows=90)).collect()}
+    r = got[31]
+    # Lags are unchanged; the mean covers lines 24-30; growth is as of line 30.
+    assert (r.sales_lag_7, r.sales_lag_30) == (240, 10)
+    assert r.rolling_7day_mean == 270
+    assert math.isclose(r.sales_7day_growth, 300 / 230 - 1, rel_tol=1e-12)
+    assert got[1].rolling_7day_mean is None and got[2].rolling_7day_mean == 10

@@ -85,9 +85,10 @@ def history_features(df: DataFrame, spec: SalesSpec = SalesSpec(), stats: DataFr
     """Lag, rolling and growth features per line, keyed by ``row_id``.
 
     ``df`` needs row id, customer, ``order_ts`` and sales. With ``stats``,
-    its customer columns are attached too. With ``exclude_current`` every
-    frame ends at the previous line, so no feature reads the line's own
-    sales (the forecasting variant).
+    its customer columns are attached too. With ``exclude_current`` the
+    rolling frames and the growth end at the previous line, so no feature
+    reads the line's own sales (the forecasting variant); lags read earlier
+    lines in both variants.
     """
     narrow = _narrow(df, spec)
     order = [F.col(spec.key), F.col(spec.order_ts).asc_nulls_last(), F.col(spec.row_id)]
@@ -112,7 +113,8 @@ def history_features(df: DataFrame, spec: SalesSpec = SalesSpec(), stats: DataFr
 
     out = {}
     for n, name in zip(spec.lags, spec.lag_columns):
-        out[name] = F.coalesce(F.lag(value, n + shift).over(w), F.lit(0.0))
+        # A lag reads an earlier line only, so it is the same in both variants.
+        out[name] = F.coalesce(F.lag(value, n).over(w), F.lit(0.0))
     mean_name, std_name = spec.history_columns[len(spec.lags):len(spec.lags) + 2]
     out[mean_name] = F.avg(value).over(w.rowsBetween(-(spec.mean_window - 1) - shift, -shift))
     out[std_name] = F.stddev_samp(value).over(w.rowsBetween(-(spec.std_window - 1) - shift, -shift))
