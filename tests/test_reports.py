@@ -72,3 +72,16 @@ def test_error_reports_fixture(spark):
     assert {r.week_end: r.alert for r in alerts.collect()} == {
         dt.date(2004, 1, 11): False, dt.date(2004, 1, 25): False,
         dt.date(2004, 3, 7): True}
+
+
+def test_outlier_fences_and_clipping(spark):
+    from tillcast.operators.outliers import clip_to_fences, outlier_fences
+    # Made-up values: 1..100 plus one huge value and a missing one.
+    rows = [(float(i),) for i in range(1, 101)] + [(1e9,), (None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "x double")
+    f = outlier_fences(df, ["x"], 0.01, 0.99)
+    r = f.first()
+    assert r.n_values == 101 and r.lower_fence == 2.0 and r.upper_fence == 100.0
+    assert (r.n_below, r.n_above) == (1, 1)
+    clipped = sorted(v.x for v in clip_to_fences(df.filter("x is not null and not isnan(x)"), f).collect())
+    assert clipped[0] == 2.0 and clipped[-1] == 100.0 and len(clipped) == 101

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import evaluation, profiling
+from tillcast.operators import evaluation, outliers, profiling
 from tillcast.operators.features import with_order_ts
 from tillcast.operators.sizing import broadcast_if_small
 from tillcast.sources.tables import holiday_calendar, order_lines
@@ -114,3 +114,9 @@ def error_degradation_alert(spark: SparkSession, data_dir: str, factor: float =
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per calendar month, labelled by month end; empty months are 0."""
     return evaluation.monthly_totals(with_order_ts(order_lines(spark, data_dir)))
+
+
+def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1st and 99th percentile fences of sales, quantity and unit price, with
+    the number of lines beyond each fence."""
+    return outliers.outlier_fences(order_lines(spark, data_dir), ["SALES", "QUANTITYORDERED", "PRICEEACH"])
