@@ -65,21 +65,16 @@ def parse_export_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS
     schema = ", ".join(f"`_c{i}` STRING" for i in range(len(columns)))
     fields = F.from_csv(F.col("_text"), schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                                                  "nullValue": "\u0000", "emptyValue": ""})
-    kinds = {f.name: f.dataType for f in types.fields}
-    typed = []
-    for i, name in enumerate(columns):
-        raw = F.col("_f")[f"_c{i}"]
-        value = F.when(raw != "", raw) if name in literal else F.when(~raw.isin(*missing), raw)
-        target = kinds.get(name, T.StringType())
-        cast = value if isinstance(target, T.StringType) else value.try_cast(target)
-        typed.append(F.when(F.col("reason").isNull(), cast).alias(name))
-    return (body.select("line_id", "file_name", "line_no", reason.alias("reason"), fields.alias("_f"))
-            .select("line_id", "file_name", "line_no",
-                    F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-                    "reason", *typed))
+    split = body.select("line_id", "file_name", "line_no", reason.alias("reason"),
+                        *[fields[f"_c{i}"].alias(name) for i, name in enumerate(columns)])
+    typed = [F.when(F.col("reason").isNull(), c).alias(name)
+             for c, name in zip(typed_columns(columns, missing, literal, types), columns)]
+    return split.select("line_id", "file_name", "line_no",
+                        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+                        "reason", *typed)
 
 
-def typed_columns(raw: DataFrame, columns: Sequence[str], missing: Sequence[str] = MISSING_TOKENS,
+def typed_columns(columns: Sequence[str], missing: Sequence[str] = MISSING_TOKENS,
                   literal: Sequence[str] = ("TERRITORY",), types: T.StructType = ORDER_LINES_SCHEMA) -> list[Column]:
     """Text columns to typed columns: missing tokens to NULL, then a safe cast."""
     kinds = {f.name: f.dataType for f in types.fields}
@@ -125,4 +120,4 @@ def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                 inferred.append(T.StructField(c, T.LongType()))
             elif row[f"{c}\u0001n"] and row[f"{c}\u0001double"] == 0:
                 inferred.append(T.StructField(c, T.DoubleType()))
-    return raw.select(*typed_columns(raw, header, missing, literal, T.StructType(inferred)))
+    return raw.select(*typed_columns(header, missing, literal, T.StructType(inferred)))
