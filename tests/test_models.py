@@ -124,3 +124,18 @@ def test_training_report_tables(spark, tiny_dir, tmp_path):
     assert sum(r.n_rows for r in weeks) <= v["n_test"]
     training.write_report(report, str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report" / "metrics")).count() == 8
+
+
+def test_feature_table_scoring_laws(spark, tiny_dir):
+    import math as m
+    from tillcast.operators.features import feature_table
+    loaded = scoring.current_model(spark, tiny_dir)
+    lines = spark.read.parquet(os.path.join(tiny_dir, "order_lines.parquet"))
+    got = {r.row_id: r.prediction for r in scoring.score_feature_table(spark, tiny_dir).collect()}
+    assert len(got) == lines.count() and all(m.isfinite(v) for v in got.values())
+    shuffled = feature_table(lines.repartition(5).orderBy(F.rand(9)))
+    again = loaded.model.transform(training.align_columns(shuffled, loaded.manifest))
+    assert {r.row_id: r.prediction for r in again.select("row_id", "prediction").collect()} == got
+    months = scoring.sales_vs_forecast(spark, tiny_dir).collect()
+    assert [r.month_end for r in months] == sorted(r.month_end for r in months)
+    assert all(m.isfinite(r.forecast_sales) for r in months)
