@@ -85,3 +85,10 @@ def test_outlier_fences_and_clipping(spark):
     assert (r.n_below, r.n_above) == (1, 1)
     clipped = sorted(v.x for v in clip_to_fences(df.filter("x is not null and not isnan(x)"), f).collect())
     assert clipped[0] == 2.0 and clipped[-1] == 100.0 and len(clipped) == 101
+
+
+def test_preview_is_the_first_lines_in_load_order(spark, odd_dir):
+    got = [r.row_id for r in reporting.preview(spark, odd_dir).collect()]
+    ids = sorted(r.row_id for r in spark.read.parquet(os.path.join(odd_dir, "order_lines.parquet"))
+                 .select("row_id").collect())
+    assert got == ids[:5]
