@@ -1,8 +1,9 @@
 """Document quality from trusted good documents and unlabelled web text.
 
 Positive-unlabelled learning: no bad example is needed. Unlabelled text is a
-mixture of good and bad, and the share of good documents (the class prior) is
-estimated from the labelled sample. The risk of calling bad text good is the
+mixture of good and bad. The share of good documents (the class prior) is
+estimated from the labelled sample, as the lower end of its 95 % interval, since
+too large a share would hide bad text. The risk of calling bad text good is the
 risk on unlabelled text less the part that its good documents cause, and this
 difference is never let fall below zero, which would be overfitting.
 
@@ -89,7 +90,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 800, rate: float = 0.05,
-        penalty: float = 1e-3) -> Model:
+        penalty: float = 1e-4) -> Model:
     """Minimise the non-negative risk, by Adam on all rows at once."""
     quantiles = np.linspace(0, 1, RANGES + 1)[1:-1]
     edges = np.quantile(unlabelled, quantiles, axis=0).T
@@ -128,7 +129,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     n = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not n.get(1):
         return Model(np.zeros((0, RANGES - 1)), np.zeros(0), -np.inf)
-    prior = n[1] / sum(n.values())
+    count = sum(n.values())
+    share = n[1] / count
+    prior = share - 2 * (share * (1 - share) / count) ** 0.5
     some = settled(sample(docs.select("doc_id").where("doc_id IS NOT NULL").distinct(), MOST_UNLABELLED))
     unlabelled = docs.select("doc_id", "text").join(broadcast_if_small(some), "doc_id")
     return fit(_measured(known.where("label = 1")), _measured(unlabelled), prior)

@@ -149,7 +149,8 @@ def toxicity(docs: DataFrame, model: Model) -> Column:
         for _, part in text_slices([pa.record_batch([texts], ["text"])], "text"):
             row, place = text_grams(part, model.features)
             total = np.bincount(row, model.weights[place], len(part)) + model.constant
-            out.append(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+            with np.errstate(over="ignore"):
+                out.append(1 / (1 + np.exp(-total)))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     return text_score(docs, score)
