@@ -18,7 +18,6 @@ matter how the input happened to be partitioned.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,7 +26,8 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.spec import TreeParams
@@ -59,11 +59,6 @@ def vectorize(df: DataFrame, manifest: Sequence[str], means: Sequence[float], ke
     return out.select(*keep, VECTOR)
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = 250_000, max_partitions: int | None = None) -> int:
-    n = max(1, math.ceil(n_rows / rows_per_partition))
-    return min(n, max_partitions) if max_partitions else n
-
-
 def stable_layout(df: DataFrame, partitions: int, row_id: str = "row_id") -> DataFrame:
     """Partition by row id and sort inside partitions: a repeatable training layout."""
     return df.repartition(partitions, row_id).sortWithinPartitions(row_id)
@@ -100,6 +95,17 @@ def staged_mae(model, data: DataFrame) -> list[float]:
     return list(model.evaluateEachIteration(data, "absolute"))
 
 
+ERRORS = "errors array<double>"
+
+
+def _logged(spark: SparkSession, path: str) -> list[float] | None:
+    try:
+        row = spark.read.schema(ERRORS).parquet(path).first()
+    except AnalysisException:
+        return None
+    return list(row.errors) if row else None
+
+
 @dataclass
 class Candidate:
     num_trees: int
@@ -108,9 +114,12 @@ class Candidate:
 
 
 def cross_validate_boosted(train: DataFrame, candidates: Sequence[Candidate], folds: int, seed: int = 42,
-                           parallelism: int = 8, fold_col: str = "fold") -> list[float]:
+                           parallelism: int = 8, fold_col: str = "fold", log: str | None = None) -> list[float]:
     """Mean k-fold MAE of every candidate (same order as ``candidates``).
 
+    ``log`` is a folder for the errors of finished fits. A search that was
+    interrupted finds them there and goes on with the rest.
+
     Candidates that share depth and learning rate share one fit per fold with
     the largest tree count; staged errors give the shorter models. Fits run
     concurrently, each one distributed by Spark.
@@ -125,10 +134,16 @@ def cross_validate_boosted(train: DataFrame, candidates: Sequence[Candidate], fo
 
     def run(task):
         (depth, rate), f = task
+        done = f"{log}/{groups[(depth, rate)]}-{depth}-{rate!r}-{f}-{seed}" if log else None
+        if done and (known := _logged(train.sparkSession, done)):
+            return task, known
         fit_rows = train.filter(F.col(fold_col) != f)
         held = train.filter(F.col(fold_col) == f)
         model = boosted_trees(TreeParams(groups[(depth, rate)], depth, rate, seed)).fit(fit_rows)
-        return task, staged_mae(model, held)
+        errors = staged_mae(model, held)
+        if done:
+            train.sparkSession.createDataFrame([(errors,)], ERRORS).coalesce(1).write.mode("append").parquet(done)
+        return task, errors
 
     with ThreadPoolExecutor(max(1, min(parallelism, len(tasks)))) as pool:
         staged = dict(pool.map(run, tasks))

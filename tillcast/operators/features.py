@@ -1,6 +1,6 @@
 """The feature table: calendar, sales history and customer statistics per line.
 
-Semantics follow the original training script:
+What the features mean:
 
 * calendar parts come from the parsed order time; the weekend and holiday
   flags are 0 (not missing) for an unreadable date;
@@ -146,8 +146,9 @@ def leak_free_features(df: DataFrame, spec: SalesSpec = SalesSpec(), train_ids:
 
     History frames end at the previous line of the customer, and customer
     statistics come only from the lines listed in ``train_ids`` (a one-column
-    frame of row ids; all lines when omitted). No feature reads the line's own
-    sales, so holdout errors measure forecasting skill.
+    frame of row ids; all lines when omitted). So no feature of a test line reads
+    its own or later sales, and holdout errors measure forecasting skill. The
+    statistics of a training line do include that line.
     """
     base = with_calendar(with_order_ts(df, spec), spec)
     stat_rows = base if train_ids is None else base.join(train_ids.select(spec.row_id), spec.row_id, "left_semi")

@@ -56,14 +56,14 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fifth of the labelled, dated lines as the test set."""
     dated = feat.with_order_ts(order_lines(spark, data_dir))
-    return splits.chronological_split(dated).select("row_id", "order_ts", "is_test")
+    return splits.chronological_split(dated.select("row_id", "order_ts", "SALES")).select("row_id", "order_ts", "is_test")
 
 
 def leak_free_feature_table(spark: SparkSession, data_dir: str, spec: SalesSpec = SalesSpec()) -> DataFrame:
     """Forecasting features: history up to the previous line, customer
     statistics from the chronological training lines only."""
     lines = feat.with_order_ts(order_lines(spark, data_dir))
-    train_ids = splits.chronological_split(lines).filter(~F.col("is_test")).select("row_id")
+    train_ids = splits.chronological_split(lines.select("row_id", "order_ts", "SALES")).filter(~F.col("is_test")).select("row_id")
     return feat.leak_free_features(lines.drop("order_ts"), spec, train_ids)
 
 

@@ -14,29 +14,29 @@ from pyspark.sql import functions as F
 from tillcast.operators import evaluation, outliers, profiling
 from tillcast.operators.features import with_order_ts
 from tillcast.operators.sizing import broadcast_if_small
-from tillcast.sources.tables import holiday_calendar, order_lines
+from tillcast.sources.tables import holiday_calendar, order_lines, read_table
 from tillcast.functions.dates import calendar_columns, holiday_flag, parse_order_ts
 from tillcast.spec import SalesSpec
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the order table with its SQL type, in table order."""
-    return profiling.schema_report(order_lines(spark, data_dir))
+    return profiling.schema_report(read_table(spark, data_dir, "order_lines", declared=False))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the order table."""
-    return profiling.table_shape(order_lines(spark, data_dir))
+    return profiling.table_shape(read_table(spark, data_dir, "order_lines", declared=False))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the order table (NaN counts for floats)."""
-    return profiling.null_counts(order_lines(spark, data_dir))
+    return profiling.null_counts(read_table(spark, data_dir, "order_lines", declared=False))
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types and missing counts in one table: the first look at new data."""
-    return profiling.data_profile(order_lines(spark, data_dir))
+    return profiling.data_profile(read_table(spark, data_dir, "order_lines", declared=False))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

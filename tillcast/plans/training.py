@@ -5,7 +5,7 @@ in memory and on disk; the fitted models and tuning scores are reused by the
 jobs that need them, because a boosted-tree fit runs many Spark jobs. Only
 models, scores and small aggregates reach the driver.
 
-Tuning follows the original script: 5-fold cross-validated mean absolute
+Tuning: 5-fold cross-validated mean absolute
 error over the training rows, 27 candidates (trees 50/100/200, depth 3/5/7,
 learning rate 0.01/0.1/0.3), the lowest mean error wins and is refitted on all
 training rows. Folds and candidates run concurrently; candidates differing
@@ -31,16 +31,16 @@ from pyspark.sql import functions as F
 from tillcast.modeling import trees
 from tillcast.modeling.trees import Candidate
 from tillcast.operators import evaluation, features as feat, model_input as mi, profiling, splits
-from tillcast.session import new_run_dir, work_dir
+from tillcast.session import folder_name, new_run_dir, work_dir
 from tillcast.sources.model_store import ModelStore
-from tillcast.sources.tables import order_lines
+from tillcast.sources.tables import order_lines, table_version
 from tillcast.spec import GridSpec, SalesSpec, TreeParams
 
 _MEMO: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, what: tuple, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+    key = (spark.sparkContext.applicationId, folder_name(data_dir), table_version(spark, data_dir, "order_lines"), what)
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]
@@ -48,8 +48,13 @@ def _memo(spark: SparkSession, data_dir: str, what: tuple, build):
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
     """Where model versions of a data folder live: under the shared work folder."""
-    name = os.path.basename(os.path.abspath(data_dir)) or "data"
-    return os.path.join(work_dir(spark), "models", name)
+    return os.path.join(work_dir(spark), "models", folder_name(data_dir))
+
+
+def _search_log(spark: SparkSession, data_dir: str, leak_free: bool) -> str:
+    """Where the finished fits of a search over these very files are noted."""
+    version = table_version(spark, data_dir, "order_lines")
+    return os.path.join(work_dir(spark), "searches", folder_name(data_dir), f"{version}-{int(leak_free)}")
 
 
 def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -96,7 +101,7 @@ class TrainingSet:
 
 
 def _partitions(n: int) -> int:
-    return max(1, min(4096, math.ceil(n / 20_000)))
+    return max(1, math.ceil(n / 20_000))
 
 
 def build_training_set(lines: DataFrame, spec: SalesSpec = SalesSpec(), leak_free: bool = False,
@@ -110,7 +115,8 @@ def build_training_set(lines: DataFrame, spec: SalesSpec = SalesSpec(), leak_fre
     manifest = mi.feature_manifest(lines.schema, spec)
     if leak_free:
         dated = feat.with_order_ts(lines, spec)
-        split = splits.chronological_split(dated, test_fraction).select("row_id", "is_test")
+        split = splits.chronological_split(
+            dated.select("row_id", "order_ts", "SALES"), test_fraction).select("row_id", "is_test")
         table = feat.leak_free_features(lines, spec, split.filter(~F.col("is_test")).select("row_id"))
         labelled = mi.model_input_table(table, manifest, spec, carry=("order_ts",)).join(split, "row_id")
     else:
@@ -267,7 +273,8 @@ def _grid_scores(spark: SparkSession, data_dir: str, leak_free: bool = False, gr
     def build():
         ts = training_set(spark, data_dir, leak_free=leak_free)
         cands = grid_candidates(grid)
-        scores = trees.cross_validate_boosted(ts.train_vectors(), cands, grid.folds, grid.seed, parallelism)
+        scores = trees.cross_validate_boosted(ts.train_vectors(), cands, grid.folds, grid.seed, parallelism,
+                                              log=_search_log(spark, data_dir, leak_free))
         return list(zip(cands, scores))
     return _memo(spark, data_dir, ("grid", leak_free, grid), build)
 
@@ -299,7 +306,8 @@ def sampled_parameter_search(spark: SparkSession, data_dir: str, n_candidates: i
     """Random search: each sampled setting scored by 5-fold cross-validated MAE."""
     ts = training_set(spark, data_dir)
     cands = sampled_candidates(n_candidates, seed)
-    scores = trees.cross_validate_boosted(ts.train_vectors(), cands, 5, seed, parallelism)
+    scores = trees.cross_validate_boosted(ts.train_vectors(), cands, 5, seed, parallelism,
+                                          log=_search_log(spark, data_dir, False))
     best = min(range(len(cands)), key=lambda i: (scores[i], i))
     rows = [(i + 1, c.num_trees, c.max_depth, c.learning_rate, float(scores[i]), i == best)
             for i, c in enumerate(cands)]
@@ -389,9 +397,8 @@ def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     The new version is written in full and marked complete before it is
     promoted; metrics are reported but do not gate the save.
     """
-    lines = order_lines(spark, data_dir)
-    n_read = lines.count()
-    report = _memo(spark, data_dir, ("report", False), lambda: build_training_report(spark, data_dir))
+    n_read = order_lines(spark, data_dir).count()
+    report = build_training_report(spark, data_dir)
     store = model_store(spark, data_dir)
     version = store.save(report.model, report.manifest, promote=True)
     v = report.values
@@ -409,17 +416,21 @@ def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
     tree_model = trees.boosted_trees(TreeParams(best.num_trees, best.max_depth, best.learning_rate)).fit(data)
     model = ts.pipeline(tree_model, means)
     train_mae = trees.mae(tree_model, data)
-    model_store(spark, data_dir).save(model, ts.manifest, promote=True)
+    model_store(spark, data_dir).save(model, ts.manifest, promote=True, saw_test=True)
     return spark.createDataFrame(
         [(ts.n_train + ts.n_test, best.num_trees, best.max_depth, best.learning_rate, float(train_mae))],
         "n_rows bigint, num_trees int, max_depth int, learning_rate double, train_mae double")
 
 
 def model_quality_gate(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
-    """Promote a newly trained model only if its holdout MAE is no worse than the current one's."""
+    """Promote a newly trained model only if its holdout MAE is no worse than that of the one in use.
+
+    A version that was trained on the test rows too can't be judged by them, so
+    the new model is compared with the newest one that wasn't.
+    """
     ts = training_set(spark, data_dir)
     store = model_store(spark, data_dir)
-    current = store.current_version()
+    current = store.comparable_version()
     current_mae = None
     if current is not None:
         loaded = store.load(current)

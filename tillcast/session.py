@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -37,17 +38,26 @@ def build_session(master: str = "local[*]", app_name: str = "tillcast", shuffle_
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, model versions and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``; when that is unset the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session may leave
+    that unset; it then works in its warehouse folder.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = os.path.join(_strip_file(spark.conf.get("spark.sql.warehouse.dir")), "_tillcast_work")
         sc.setCheckpointDir(path)
     elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-    return _strip_file(path)
+    return _strip_file(path) if sc.master.startswith("local[") or sc.master == "local" else path.rstrip("/")
+
+
+def folder_name(data_dir: str) -> str:
+    """A name for what belongs to one data folder, different for folders that share their last part."""
+    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    path = path.rstrip("/")
+    return f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from tillcast.sources.tables import ORDER_LINES_SCHEMA
 
 # Text that stands for a missing value in the exports.
-MISSING_TOKENS: tuple[str, ...] = ("", "NA", "NULL", "nan", "N/A")
+MISSING_TOKENS: tuple[str, ...] = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                                   "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 # Columns of an export file, in file order.
 EXPORT_COLUMNS: tuple[str, ...] = tuple(f.name for f in ORDER_LINES_SCHEMA.fields
@@ -52,7 +53,7 @@ def parse_export_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS
 
     ``literal`` names columns whose text is never a missing token (only an
     empty field is missing there): in TERRITORY, ``NA`` is North America.
-    Columns: line_id, file_name, line_no, status (ok or rejected), reason
+    Columns: line_id, file_name, line_no, parse_status (ok or rejected), reason
     (bad_quote or field_count), then the typed order columns (NULL when
     rejected).
     """
@@ -70,7 +71,8 @@ def parse_export_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS
     typed = [F.when(F.col("reason").isNull(), c).alias(name)
              for c, name in zip(typed_columns(columns, missing, literal, types), columns)]
     return split.select("line_id", "file_name", "line_no",
-                        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+                        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
+                        .alias("parse_status"),
                         "reason", *typed)
 
 
@@ -89,9 +91,12 @@ def typed_columns(columns: Sequence[str], missing: Sequence[str] = MISSING_TOKEN
 
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                    missing: Sequence[str] = MISSING_TOKENS, literal: Sequence[str] = ("TERRITORY",),
-                   types: T.StructType = ORDER_LINES_SCHEMA) -> DataFrame:
+                   types: T.StructType = ORDER_LINES_SCHEMA, line_breaks: bool = False) -> DataFrame:
     """Read CSV files with a header into typed columns.
 
+    ``line_breaks`` allows them inside quoted fields; each file is then read by
+    one task.
+
     Every column is first read as text, and the missing-value tokens become
     NULL before any typing, so one ``NA`` cannot turn a numeric column into
     text. Columns named in ``types`` are cast to their type; any other column
@@ -99,11 +104,11 @@ def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     aggregation pass decides), else stays text. Malformed lines are kept with
     NULLs (permissive mode).
     """
-    header = spark.read.option("header", True).option("encoding", encoding).csv(path).columns
+    header = spark.read.option("header", True).option("encoding", encoding).option("multiLine", line_breaks).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     raw = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-           .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+           .option("multiLine", line_breaks).option("nullValue", "\u0000").option("emptyValue", "").csv(path))
     known = {f.name for f in types.fields}
     unknown = [c for c in header if c not in known and c not in literal]
     inferred = list(types.fields)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_LINES_SCHEMA = T.StructType([
@@ -78,26 +79,55 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
                  ) -> DataFrame:
     """A streaming read of a table's parquet files in ``data_dir``.
 
-    The folder is watched for files of the table (``name.parquet`` and
-    ``name*.parquet`` files added later), with the declared schema.
+    A table stored as a folder of part files is watched for new parts. Else the
+    data folder is watched for files of the table (``name.parquet`` and
+    ``name*.parquet`` files added later).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name]).format("parquet")
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(data_dir)
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").load(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(place) and files.getFileStatus(place).isDirectory())
+
+
+class SchemaChanged(ValueError):
+    """A stored table lacks a declared column or has it with another type."""
+
+
+def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> None:
+    have = {f.name: f.dataType.simpleString() for f in stored.fields}
+    wrong = [f"{f.name} is {have.get(f.name, 'missing')}, not {f.dataType.simpleString()}" for f in declared.fields
+             if have.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise SchemaChanged(f"{name}: {'; '.join(wrong)}")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes when a file of the table is added, removed or rewritten."""
+    files = spark.read.parquet(table_path(data_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read one parquet table; with ``declared`` the schema is given, not inferred.
+    """Read one parquet table: with ``declared`` its declared columns, else all that are stored.
 
-    Parquet files written without NOT NULL flags are still read with the
-    declared column types; nullability of the declared schema is advisory.
+    Raises SchemaChanged when a declared column is missing or has another type.
+    Whether a column may hold nulls isn't checked.
     """
-    path = table_path(data_dir, name)
+    table = spark.read.parquet(table_path(data_dir, name))
     if declared and name in SCHEMAS:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spark.read.parquet(path)
+        check_schema(table.schema, SCHEMAS[name], name)
+        return table.select(*[f"`{c}`" for c in SCHEMAS[name].names])
+    return table
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Holidays used by the original training script: 25 December and 4 July of
+# Default holidays: 25 December and 4 July of
 # 2003, 2004 and 2005, compared with the order time at midnight.
 DEFAULT_HOLIDAYS: tuple[str, ...] = (
     "2003-12-25",
@@ -38,9 +38,6 @@ DROPPED_COLUMNS: tuple[str, ...] = (
     "POSTALCODE",
 )
 
-# Accepted text layouts of the order date.
-DATE_FORMATS: tuple[str, ...] = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
-
 
 @dataclass(frozen=True)
 class SalesSpec:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.numeric import is_missing
-from tillcast.session import work_dir
+from tillcast.session import folder_name, work_dir
 from tillcast.sources.tables import stream_table
 
 
@@ -59,8 +59,7 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def null_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the order lines until caught up; return the day table."""
-    base = os.path.join(work_dir(spark), "streams", "null_counts",
-                        os.path.basename(os.path.abspath(data_dir)))
+    base = os.path.join(work_dir(spark), "streams", "null_counts", folder_name(data_dir))
     table = os.path.join(base, "table")
     query = start_null_counts(stream_table(spark, data_dir, "order_lines"), table, os.path.join(base, "checkpoint"))
     query.awaitTermination()
