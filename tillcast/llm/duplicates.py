@@ -5,7 +5,8 @@ reaches a threshold. The overlaps are entries of the product of the sparse
 document-by-n-gram matrix with its transpose, and only small blocks of it are
 ever computed:
 
-1. Equal sets are one document from here on.
+1. A document that shares too few of its n-grams with all others together is
+   linked with none. Equal sets are one document from here on.
 2. Sets of sizes ``a`` and ``b`` that reach the threshold ``t`` differ in at most
    ``(1 - t) / (1 + t) * (a + b)`` n-grams. The n-grams are dealt into more column
    blocks than that by their hash, so linked sets agree on a whole block. Only
@@ -13,8 +14,8 @@ ever computed:
 3. Documents that meet, directly or through others, form a block of rows. In it,
    the overlaps of each row are counted through the lists of documents that hold
    its n-grams, and pairs below the bound that their sizes set are discarded.
-   A block of rows that is too large for a task is split, and all pairs of its
-   parts are compared.
+   Only sets of similar size are compared, and a block of rows that is too
+   large for a task is split, and all pairs of its parts are compared.
 
 What leaves a task is one link for each document, not all pairs. The result is
 exact but for hash collisions of 64-bit numbers.
@@ -28,13 +29,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, exp, sqrt
+from math import ceil, exp, log, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,18 +134,72 @@ def _schemes_of(size: int, like: Likeness) -> list[int]:
     return [number, number + 1] if reaches else [number]
 
 
+def can_link(docs: DataFrame, like: Likeness) -> DataFrame:
+    """doc_id of the texts that share enough of their n-grams with any others, whichever, to be linked at all.
+
+    N-grams go to their range of hashes as 32-bit numbers, and what comes back
+    is how many of each text's are found elsewhere too. Chance matches only let
+    more texts pass.
+    """
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch, texts in text_slices(batches, "text"):
+            grams, ends = ngram_sets(texts, like.words)
+            row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))
+            to = (grams >> np.uint64(32)) % np.uint64(ranges)
+            order = np.argsort(to.astype(np.int32), kind="stable")
+            cut = np.searchsorted(to[order], np.arange(1, ranges, dtype=np.uint64))
+            short = np.split(grams[order].astype(np.uint32), cut)
+            counts = [np.bincount(r, minlength=len(texts)).astype(np.uint32) for r in np.split(row[order], cut)]
+            ids = [batch.column("doc_id").cast(pa.int64()).to_pylist()] + [None] * (ranges - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([number] * ranges, pa.int64()),
+                 pa.array(ids, pa.list_(pa.int64())), pa.array([c.tobytes() for c in counts], pa.binary()),
+                 pa.array([g.tobytes() for g in short], pa.binary())],
+                names=["range", "slice", "ids", "counts", "grams"])
+            number += 1
+
+    def find(rows: pa.Table) -> pa.Table:
+        grams = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint32)
+        _, which, times = np.unique(grams, return_inverse=True, return_counts=True)
+        shared, at, found = times[which] > 1, 0, []
+        for data in rows.column("counts").to_pylist():
+            counts = np.frombuffer(data, np.uint32).astype(np.int64)
+            row = np.repeat(np.arange(len(counts)), counts)
+            here = np.bincount(row, shared[at:at + len(row)], len(counts)).astype(np.uint32)
+            found.append(np.stack([counts.astype(np.uint32), here]).tobytes())
+            at += len(row)
+        return pa.table({"slice": rows.column("slice"), "ids": rows.column("ids"), "found": pa.array(found, pa.binary())})
+
+    def gather(rows: pa.Table) -> pa.Table:
+        ids = np.array(next(x for x in rows.column("ids").to_pylist() if x is not None), np.int64)
+        size, shared = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in rows.column("found").to_pylist()).reshape(2, -1)
+        return pa.table({"doc_id": ids[(size > 0) & (like.whole * shared >= like.part * size)]})
+
+    dealt = map_arrow(docs.select("doc_id", "text"), deal,
+                      "range int, slice long, ids array<long>, counts binary, grams binary")
+    return (dealt.groupBy("range").applyInArrow(find, "slice long, ids array<long>, found binary")
+            .groupBy("slice").applyInArrow(gather, "doc_id long"))
+
+
 def set_table(docs: DataFrame, like: Likeness) -> DataFrame:
-    """doc_id, size and hashes of each text's set; signatures for the first text of a task with that set."""
+    """doc_id, size and hashes of each text's set; signatures for the first text of a task with that set, if it can link."""
+    some = settled(can_link(docs, like)).select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select("doc_id", "text").join(broadcast_if_small(some), F.col("doc_id") == F.col("id"), "left")
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch, texts in text_slices(batches, "text"):
             grams, ends = ngram_sets(texts, like.words)
             keys, signatures = np.zeros((2, len(texts)), np.uint64), []
+            near = batch.column("near").to_pylist()
             for k, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
                 mine = grams[a:b]
                 keys[0, k], keys[1, k] = _mix(mine).sum(), _mix(mine ^ np.uint64(0x5555555555555555)).sum()
                 key = (keys[0, k], keys[1, k])
-                if b > a and key not in seen:
+                if near[k] and key not in seen:
                     seen.add(key)
                     signatures.append(np.concatenate(
                         [block_signatures(mine, s, like) for s in _schemes_of(b - a, like)]).view(np.int64))
@@ -155,7 +211,7 @@ def set_table(docs: DataFrame, like: Likeness) -> DataFrame:
                 names=["doc_id", "size", "key", "key2", "signatures"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), describe,
+    return map_arrow(rows.select("doc_id", "text", F.col("id").isNotNull().alias("near")), describe,
                      f"doc_id {kind}, size long, key long, key2 long, signatures array<long>")
 
 
@@ -226,28 +282,34 @@ def near_copies(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     first = settled(sets.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")))
     met = components(_meetings(sets))
     met = settled(met.union(met.select("root", "root").distinct()))
-    placed = first.join(met, first["key"] == met["node"]).select(F.col("first").alias("id"), "root")
-    counts = placed.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / ROWS).cast("int").alias("parts"))
-    placed = settled(placed.join(counts, "root"))
+    # Linked sets have sizes in the same band or in adjacent ones, so each band is compared with the one below it.
+    band = F.floor(F.log(F.col("size").cast("double")) / log(like.whole / like.part)).cast("int")
+    placed = first.join(met, first["key"] == met["node"]).select(
+        F.col("first").alias("id"), "root", F.explode(F.array(band, band + 1)).alias("band"))
+    counts = placed.groupBy("root", "band").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(
+        "root", "band", F.ceil(F.col("rows") / ROWS).cast("int").alias("parts"))
+    placed = settled(placed.join(counts, ["root", "band"]).groupBy("id", "root").agg(
+        F.collect_list(F.struct("band", "parts")).alias("bands")))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(placed), F.col("doc_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in text_slices(batches, "text"):
             grams, ends = ngram_sets(part, like.words)
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("root"), batch.column("parts"), lists],
-                                             names=["doc_id", "root", "parts", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("root"), batch.column("bands"), lists],
+                                             names=["doc_id", "root", "bands", "grams"])
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocks = (map_arrow(texts.select("doc_id", "root", "parts", "text"), shingle,
-                        "doc_id long, root long, parts int, grams array<long>")
-              .select("doc_id", "root", "grams", own.alias("own"), other.alias("other"))
-              .select("doc_id", "root", "grams", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    blocks = (map_arrow(texts.select("doc_id", "root", "bands", "text"), shingle,
+                        "doc_id long, root long, bands array<struct<band: int, parts: int>>, grams array<long>")
+              .select("doc_id", "root", "grams", F.inline("bands"))
+              .select("doc_id", "root", "band", "grams", own.alias("own"), other.alias("other"))
+              .select("doc_id", "root", "band", "grams", F.least("own", "other").alias("i"),
+                      F.greatest("own", "other").alias("j")))
     ship_package(docs.sparkSession)
-    links = settled(blocks.groupBy("root", "i", "j").applyInArrow(lambda rows: _links(rows, like), "a long, b long"))
-    if placed.where("parts > 1").limit(1).count():
-        links = components(links).toDF("a", "b")
+    found = blocks.groupBy("root", "band", "i", "j").applyInArrow(lambda rows: _links(rows, like), "a long, b long")
+    links = components(found).toDF("a", "b")
     roots = first.join(links, F.col("first") == F.col("a"), "left").select(
         *equal, F.coalesce("b", "first").alias("component_id"))
     return sets.select("doc_id", *equal).join(roots, equal, "left").select(
