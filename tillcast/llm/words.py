@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -77,7 +77,7 @@ class WordTokens:
     or comma behind it. The words met last are kept, at most ``KEPT``.
     """
 
-    KEPT = 1_000_000
+    KEPT = 300_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
