@@ -77,7 +77,7 @@ class WordTokens:
     or comma behind it. The words met last are kept, at most ``KEPT``.
     """
 
-    KEPT = 300_000
+    KEPT = 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -95,9 +95,14 @@ class WordTokens:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenise new words: plain ones many at a time, as each ends with the only token that closes a word."""
-        plain = [w for w in words if w.isalpha() and w.isascii()]
-        other = [w for w in words if not (w.isalpha() and w.isascii())]
+        """Tokenise new words: plain ones many at a time, as each ends with the only token that closes a word.
+
+        Plain words are of Latin letters that stay letters in lower case, so nothing splits them.
+        """
+        plain, other = [], []
+        for w in words:
+            latin = w.isalpha() and (w.isascii() or (max(w) < "\u0250" and w.lower().isalpha()))
+            (plain if latin else other).append(w)
         joined = [" ".join(plain[i:i + 1000]) for i in range(0, len(plain), 1000)]
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(joined + other, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(coded), np.uint32)
