@@ -1,10 +1,11 @@
 """Write a corpus as compressed token ids, and read it back.
 
-A token folder holds segments of about ``SEGMENT_IDS`` ids, in ascending order of
-documents. A segment is a row with its place (part, segment), the ids and token
-counts of its documents, and the coded ids (see ``rangecoder``). Documents never
-cross segments, so any task can read any segment alone, and a reader needs no
-more memory than one segment or its largest document takes.
+A token folder holds segments of one to two times ``SEGMENT_IDS`` ids (less where
+a task has less), in ascending order of documents. A segment is a row with its
+place (part, segment), the ids and token counts of its documents, and the coded
+ids (see ``rangecoder``). Documents never cross segments, so any task can read any
+segment alone, and a reader needs no more memory than one segment or its largest
+document takes.
 
 Cases: a null or empty text is its end id alone; rows with equal document ids
 stand one after the other, and those without one come first; an empty table gives
@@ -29,7 +30,7 @@ from tillcast.llm.words import text_slices, word_tokens
 from tillcast.operators.sizing import broadcast_if_small
 from tillcast.session import new_run_dir
 
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 3 << 20
 END_ID = 1
 
 
@@ -39,11 +40,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         part, number = TaskContext.get().partitionId(), 0
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
-        def segment() -> pa.RecordBatch:
-            doc_ids = pa.chunked_array([w[0] for w in waiting]).combine_chunks()
-            counts = np.concatenate([w[1] for w in waiting])
-            coded = rangecoder.encode(np.concatenate([w[2] for w in waiting]))
-            waiting.clear()
+        def segment(size: int) -> pa.RecordBatch:
+            doc_ids = pa.chunked_array([w[0] for w in waiting[:size]]).combine_chunks()
+            counts = np.concatenate([w[1] for w in waiting[:size]])
+            ids = np.concatenate([w[2] for w in waiting[:size]])
+            del waiting[:size]
+            coded = rangecoder.encode(ids)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([int(counts.sum())]),
                  pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
@@ -53,11 +55,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         for batch, texts in text_slices(batches, "text"):
             ids, starts = word_tokens(tokenizer).ids(texts)
             waiting.append((batch.column("doc_id"), np.diff(starts) + 1, np.insert(ids, starts[1:], end_id)))
-            if sum(len(w[2]) for w in waiting) >= SEGMENT_IDS:
-                yield segment()
+            held = np.cumsum([len(w[2]) for w in waiting])
+            if held[-1] >= 2 * SEGMENT_IDS:
+                yield segment(int(np.searchsorted(held, SEGMENT_IDS)) + 1)
                 number += 1
         if waiting:
-            yield segment()
+            yield segment(len(waiting))
 
     number = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

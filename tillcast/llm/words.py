@@ -38,6 +38,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[
             stop = max(start + 1, int(np.searchsorted(ends, past + SLICE_BYTES, "right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
+    # A worker lives on after its task, and would hold on to the memory that its largest slice took.
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array) -> Words:
