@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 
 from tillcast.operators.drift import population_stability
-from tillcast.plans.forecasting import ar1_forecasts
+from tillcast.plans.forecasting import ar1_forecasts, feature_drift
 
 
 def test_population_stability(spark):
@@ -60,3 +60,10 @@ def test_ar1_matches_least_squares(spark):
         else:
             want = means.get(r.CUSTOMERNAME, overall) if pd.notna(r.CUSTOMERNAME) else overall
         assert math.isclose(got[r.row_id], want, rel_tol=1e-6, abs_tol=1e-6), (r.row_id, got[r.row_id], want)
+
+
+def test_drift_covers_every_feature_and_dated_line(spark, tiny_dir):
+    rows = feature_drift(spark, tiny_dir).collect()
+    assert [r.position for r in rows] == list(range(1, 28))
+    assert len({(r.n_earlier, r.n_recent) for r in rows}) == 1 and rows[0].n_earlier > 3 * rows[0].n_recent > 0
+    assert all(r.psi >= 0 for r in rows)

@@ -129,6 +129,7 @@ def test_training_report_tables(spark, tiny_dir, tmp_path):
 def test_feature_table_scoring_laws(spark, tiny_dir):
     import math as m
     from tillcast.operators.features import feature_table
+    scoring.ensure_first_model(spark, tiny_dir, SMALL)
     loaded = scoring.current_model(spark, tiny_dir)
     lines = spark.read.parquet(os.path.join(tiny_dir, "order_lines.parquet"))
     got = {r.row_id: r.prediction for r in scoring.score_feature_table(spark, tiny_dir).collect()}
@@ -139,3 +140,40 @@ def test_feature_table_scoring_laws(spark, tiny_dir):
     months = scoring.sales_vs_forecast(spark, tiny_dir).collect()
     assert [r.month_end for r in months] == sorted(r.month_end for r in months)
     assert all(m.isfinite(r.forecast_sales) for r in months)
+
+
+def _folder_with(lines, folder):
+    lines.write.parquet(f"{folder}/order_lines.parquet", mode="overwrite")
+    return str(folder)
+
+
+def test_scoring_refuses_without_a_model(spark, tiny_dir, tmp_path):
+    lines = spark.read.parquet(os.path.join(tiny_dir, "order_lines.parquet"))
+    with pytest.raises(ModelUnavailable):
+        scoring.score_feature_table(spark, _folder_with(lines, tmp_path))
+
+
+def test_retraining_follows_the_table(spark, tiny_dir, tmp_path):
+    grid = training.GridSpec(num_trees=(3,), max_depth=(2,), learning_rate=(0.3,), folds=2)
+    lines = spark.read.parquet(os.path.join(tiny_dir, "order_lines.parquet"))
+    labelled = F.count_if(F.col("SALES").isNotNull() & ~F.isnan("SALES"))
+    models = []
+    for part in (lines, lines.where("row_id % 2 = 0")):
+        folder = _folder_with(part, tmp_path)
+        row = training.retrain(spark, folder, grid).first()
+        assert row.n_rows_read == part.count() and row.complete
+        assert row.n_rows_trained == part.agg(labelled).first()[0]
+        models.append(training.model_store(spark, folder).load(row.version).model.stages[-1].toDebugString)
+    assert models[0].split("\n", 1)[1] != models[1].split("\n", 1)[1]
+
+
+def test_gate_ignores_models_that_saw_the_test_rows(spark, tiny_dir, tmp_path):
+    grid = training.GridSpec(num_trees=(3,), max_depth=(2,), learning_rate=(0.3,), folds=2)
+    folder = _folder_with(spark.read.parquet(os.path.join(tiny_dir, "order_lines.parquet")), tmp_path)
+    weak = training.model_quality_gate(spark, folder, TreeParams(2, 2, 0.1)).first()
+    assert weak.current_mae is None and weak.promoted
+    training.refit_full(spark, folder, grid)
+    better = training.model_quality_gate(spark, folder, SMALL).first()
+    assert better.current_mae == pytest.approx(weak.new_mae) and better.promoted
+    worse = training.model_quality_gate(spark, folder, TreeParams(1, 1, 0.1)).first()
+    assert worse.new_mae > worse.current_mae and not worse.promoted

@@ -391,14 +391,14 @@ def leak_free_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.metrics.filter(F.col("metric").isin(*keep))
 
 
-def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) -> DataFrame:
     """Scheduled retraining: reload every line, rebuild features, tune, fit, save.
 
     The new version is written in full and marked complete before it is
     promoted; metrics are reported but do not gate the save.
     """
     n_read = order_lines(spark, data_dir).count()
-    report = build_training_report(spark, data_dir)
+    report = build_training_report(spark, data_dir, grid=grid)
     store = model_store(spark, data_dir)
     version = store.save(report.model, report.manifest, promote=True)
     v = report.values
@@ -407,10 +407,10 @@ def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         "version bigint, n_rows_read bigint, n_rows_trained bigint, mae double, rmse double, complete boolean")
 
 
-def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_full(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) -> DataFrame:
     """Refit the winning setting on every labelled line and save it as a new version."""
     ts = training_set(spark, data_dir)
-    best = _best(_grid_scores(spark, data_dir))
+    best = _best(_grid_scores(spark, data_dir, grid=grid))
     means = _column_means(ts.frame, ts.manifest)
     data = ts.vectors(ts.frame, means).checkpoint(eager=True)
     tree_model = trees.boosted_trees(TreeParams(best.num_trees, best.max_depth, best.learning_rate)).fit(data)
