@@ -153,6 +153,17 @@ def test_one_document_of_each_group_stays(docs):
     assert 7 in ids and 8 not in ids and {0, 1, 2} <= ids
 
 
+def test_null_and_repeated_ids_are_rows_of_their_own(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    other = " ".join(f"v{k}" for k in range(40))
+    rows = [(None, text), (3, text), (3, text), (2, other), (2, other), (2, "a text that has no copy"), (None, "alone"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter(tuple(r) for r in duplicates.near_copies(docs).select("doc_id", "component_id").collect())
+    assert got == {(None, 3): 1, (3, 3): 2, (2, 2): 3, (None, None): 2}
+    kept = Counter(tuple(r) for r in duplicates.one_of_each(docs).collect())
+    assert kept == Counter([(3, text), (2, other), (2, "a text that has no copy"), (None, "alone"), (None, "")])
+
+
 @pytest.mark.parametrize("report", [mixing.mix_documents, licenses.license_report, fingerprints.fingerprint_report,
                                     duplicates.near_copy_report])
 def test_empty_tables(spark, no_rows, report):

@@ -22,7 +22,8 @@ exact but for hash collisions of 64-bit numbers.
 
 Cases: a text with fewer words than an n-gram has its whole word sequence as the
 only one; null, empty and blank texts have none and are linked with nothing;
-equal texts are always linked; ids are unique whole numbers.
+equal texts are always linked. Ids may be null or repeated: every row is numbered
+first, and links and removal go by that number.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ from tillcast.llm.common import map_arrow, read_documents, settled, ship_package
 from tillcast.llm.components import components
 from tillcast.llm.words import starts_of, text_slices, words_of
 from tillcast.operators.sizing import broadcast_if_small
+from tillcast.session import new_run_dir
 
 ROWS = 4096
 LINK_ROWS = 1 << 21
@@ -135,7 +137,7 @@ def _schemes_of(size: int, like: Likeness) -> list[int]:
 
 
 def can_link(docs: DataFrame, like: Likeness) -> DataFrame:
-    """doc_id of the texts that share enough of their n-grams with any others, whichever, to be linked at all.
+    """row_id of the texts that share enough of their n-grams with any others, whichever, to be linked at all.
 
     N-grams go to their range of hashes as 32-bit numbers, and what comes back
     is how many of each text's are found elsewhere too. Chance matches only let
@@ -153,7 +155,7 @@ def can_link(docs: DataFrame, like: Likeness) -> DataFrame:
             cut = np.searchsorted(to[order], np.arange(1, ranges, dtype=np.uint64))
             short = np.split(grams[order].astype(np.uint32), cut)
             counts = [np.bincount(r, minlength=len(texts)).astype(np.uint32) for r in np.split(row[order], cut)]
-            ids = [batch.column("doc_id").cast(pa.int64()).to_pylist()] + [None] * (ranges - 1)
+            ids = [batch.column("row_id").cast(pa.int64()).to_pylist()] + [None] * (ranges - 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([number] * ranges, pa.int64()),
                  pa.array(ids, pa.list_(pa.int64())), pa.array([c.tobytes() for c in counts], pa.binary()),
@@ -176,18 +178,18 @@ def can_link(docs: DataFrame, like: Likeness) -> DataFrame:
     def gather(rows: pa.Table) -> pa.Table:
         ids = np.array(next(x for x in rows.column("ids").to_pylist() if x is not None), np.int64)
         size, shared = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in rows.column("found").to_pylist()).reshape(2, -1)
-        return pa.table({"doc_id": ids[(size > 0) & (like.whole * shared >= like.part * size)]})
+        return pa.table({"row_id": ids[(size > 0) & (like.whole * shared >= like.part * size)]})
 
-    dealt = map_arrow(docs.select("doc_id", "text"), deal,
+    dealt = map_arrow(docs.select("row_id", "text"), deal,
                       "range int, slice long, ids array<long>, counts binary, grams binary")
     return (dealt.groupBy("range").applyInArrow(find, "slice long, ids array<long>, found binary")
-            .groupBy("slice").applyInArrow(gather, "doc_id long"))
+            .groupBy("slice").applyInArrow(gather, "row_id long"))
 
 
 def set_table(docs: DataFrame, like: Likeness) -> DataFrame:
-    """doc_id, size and hashes of each text's set; signatures for the first text of a task with that set, if it can link."""
-    some = settled(can_link(docs, like)).select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select("doc_id", "text").join(broadcast_if_small(some), F.col("doc_id") == F.col("id"), "left")
+    """row_id, size and hashes of each text's set; signatures for the first text of a task with that set, if it can link."""
+    some = settled(can_link(docs, like)).select(F.col("row_id").alias("id")).distinct()
+    rows = docs.select("row_id", "text").join(broadcast_if_small(some), F.col("row_id") == F.col("id"), "left")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -206,13 +208,12 @@ def set_table(docs: DataFrame, like: Likeness) -> DataFrame:
                 else:
                     signatures.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(keys[0].view(np.int64)),
+                [batch.column("row_id"), pa.array(np.diff(ends)), pa.array(keys[0].view(np.int64)),
                  pa.array(keys[1].view(np.int64)), pa.array(signatures, pa.list_(pa.int64()))],
-                names=["doc_id", "size", "key", "key2", "signatures"])
+                names=["row_id", "size", "key", "key2", "signatures"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(rows.select("doc_id", "text", F.col("id").isNotNull().alias("near")), describe,
-                     f"doc_id {kind}, size long, key long, key2 long, signatures array<long>")
+    return map_arrow(rows.select("row_id", "text", F.col("id").isNotNull().alias("near")), describe,
+                     "row_id long, size long, key long, key2 long, signatures array<long>")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
@@ -249,7 +250,7 @@ def _meetings(sets: DataFrame) -> DataFrame:
 
 def _links(rows: pa.Table, like: Likeness) -> pa.Table:
     """Each document with the smallest one that it is linked to through documents of this block of rows."""
-    rows = rows.sort_by("doc_id")
+    rows = rows.sort_by("row_id")
     lists = rows.column("grams").combine_chunks()
     size = np.diff(lists.offsets.to_numpy())
     row = np.repeat(np.arange(len(size)), size)
@@ -270,16 +271,16 @@ def _links(rows: pa.Table, like: Likeness) -> pa.Table:
         groups = np.unique(group[near])
         if len(groups) > 1:
             group[np.isin(group, groups)] = groups[0]
-    ids = rows.column("doc_id").to_numpy()
+    ids = rows.column("row_id").to_numpy()
     linked = np.flatnonzero(group != np.arange(len(group)))
     return pa.table({"a": ids[linked], "b": ids[group[linked]]})
 
 
-def near_copies(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """doc_id, size of its n-gram set, and component_id: the smallest doc_id that links lead to."""
+def linked_rows(docs: DataFrame, like: Likeness) -> DataFrame:
+    """row_id, size of its n-gram set, and root: the smallest row_id that links lead to. Row ids are unique whole numbers."""
     sets = settled(set_table(docs, like))
     equal = ["size", "key", "key2"]
-    first = settled(sets.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")))
+    first = settled(sets.where("size > 0").groupBy(*equal).agg(F.min("row_id").alias("first")))
     met = components(_meetings(sets))
     met = settled(met.union(met.select("root", "root").distinct()))
     # Linked sets have sizes in the same band or in adjacent ones, so each band is compared with the one below it.
@@ -290,30 +291,51 @@ def near_copies(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         "root", "band", F.ceil(F.col("rows") / ROWS).cast("int").alias("parts"))
     placed = settled(placed.join(counts, ["root", "band"]).groupBy("id", "root").agg(
         F.collect_list(F.struct("band", "parts")).alias("bands")))
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(placed), F.col("doc_id") == F.col("id"))
+    texts = docs.select("row_id", "text").join(broadcast_if_small(placed), F.col("row_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in text_slices(batches, "text"):
             grams, ends = ngram_sets(part, like.words)
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("root"), batch.column("bands"), lists],
-                                             names=["doc_id", "root", "bands", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("root"), batch.column("bands"), lists],
+                                             names=["row_id", "root", "bands", "grams"])
 
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    own = F.pmod(F.xxhash64("row_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocks = (map_arrow(texts.select("doc_id", "root", "bands", "text"), shingle,
-                        "doc_id long, root long, bands array<struct<band: int, parts: int>>, grams array<long>")
-              .select("doc_id", "root", "grams", F.inline("bands"))
-              .select("doc_id", "root", "band", "grams", own.alias("own"), other.alias("other"))
-              .select("doc_id", "root", "band", "grams", F.least("own", "other").alias("i"),
+    blocks = (map_arrow(texts.select("row_id", "root", "bands", "text"), shingle,
+                        "row_id long, root long, bands array<struct<band: int, parts: int>>, grams array<long>")
+              .select("row_id", "root", "grams", F.inline("bands"))
+              .select("row_id", "root", "band", "grams", own.alias("own"), other.alias("other"))
+              .select("row_id", "root", "band", "grams", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
     ship_package(docs.sparkSession)
     found = blocks.groupBy("root", "band", "i", "j").applyInArrow(lambda rows: _links(rows, like), "a long, b long")
     links = components(found).toDF("a", "b")
     roots = first.join(links, F.col("first") == F.col("a"), "left").select(
-        *equal, F.coalesce("b", "first").alias("component_id"))
-    return sets.select("doc_id", *equal).join(roots, equal, "left").select(
-        "doc_id", "size", F.coalesce("component_id", "doc_id").alias("component_id"))
+        *equal, F.coalesce("b", "first").alias("root"))
+    return sets.select("row_id", *equal).join(roots, equal, "left").select(
+        "row_id", "size", F.coalesce("root", "row_id").alias("root"))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a row_id of their own each, written to shared storage so that it never changes."""
+    path = new_run_dir(docs.sparkSession, "numbered")
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _grouped(rows: DataFrame, like: Likeness) -> DataFrame:
+    """row_id, doc_id, size, and first: the row of the smallest doc_id in the group, nulls last; null if it's alone."""
+    found = settled(linked_rows(rows, like).join(rows.select("row_id", "doc_id"), "row_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    groups = settled(found.groupBy("root").agg(first, F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows"))
+    return found.join(broadcast_if_small(groups), "root", "left").select("row_id", "doc_id", "size", "first")
+
+
+def near_copies(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+    """doc_id, size of its n-gram set, and component_id: the smallest doc_id that links lead to."""
+    return _grouped(numbered(docs.select("doc_id", "text")), like).select(
+        "doc_id", "size", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def near_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -322,7 +344,7 @@ def near_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id."""
-    groups = near_copies(docs)
-    extra = settled(groups.where("component_id <> doc_id").select("doc_id"))
-    return docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that are near copies of one with a smaller id, or repeat an earlier row."""
+    rows = numbered(docs)
+    extra = settled(_grouped(rows, Likeness()).where("first.row_id <> row_id").select("row_id"))
+    return rows.join(broadcast_if_small(extra), "row_id", "left_anti").select(*docs.columns)
