@@ -131,3 +131,10 @@ def test_classifiers_without_labels_score_zero(spark, folder, report):
 ])
 def test_page_text(html, text):
     assert extraction.main_text(html) == text
+
+
+def test_page_text_keeps_what_stands_beside_the_paragraphs():
+    long = [f"Paragraph {k} tells at length what happened that day, and who was there to see it. " * 4 for k in range(10)]
+    html = ("<body><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul><article><h1>A heading of thirty letters</h1>"
+            f"<p>A short lead.</p><div>{''.join(f'<p>{p}</p>' for p in long)}</div><aside>Advert</aside></article></body>")
+    assert extraction.main_text(html) == " ".join(["A heading of thirty letters A short lead.", *(p.strip() for p in long)])

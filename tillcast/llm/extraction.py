@@ -4,8 +4,9 @@ Text is dense where an article stands: many characters for each tag, few of them
 in links. For every element, characters per tag are weighed by how the shares of
 links compare with those of the whole page. An element's score is the sum of its
 children's densities, and the element with the largest score holds the article.
-Elements beside it that are no less dense than the thinnest element on the way
-from the body to it belong to it too, as when an article is in several parts.
+All of the article or main element around it belongs to it, headings and short
+paragraphs included. Outside that, elements that are no less dense than the
+thinnest one on the way from the body to it do, as when an article is in several parts.
 Menus, forms, adverts and the like inside are left out by their names.
 
 Cases: null or empty pages, and pages without text, give an empty text; unclosed
@@ -133,7 +134,7 @@ def _blocks(x: Element) -> list[Element]:
 
 
 def article(elements: list[Element]) -> list[Element]:
-    """The element with the largest sum of densities, and those beside its path that are dense enough."""
+    """The element with the largest sum of densities, or the article or main element around it, and dense ones beside."""
     within = [x for x in elements if not x.aside]
     open_ = set(map(id, elements[:1]))
     for x in within:
@@ -144,6 +145,8 @@ def article(elements: list[Element]) -> list[Element]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     least = min(x.density for x in path)
+    around = next((k for k, x in enumerate(path) if x.name in ("article", "main")), 0)
+    best, path = path[around], path[around:]
     beside = [c for x in path[1:] for c in _blocks(x) if c not in path and c.density >= least and c.chars > 0]
     chosen = {id(best), *map(id, beside)}
     return [x for x in elements if id(x) in chosen]
