@@ -138,3 +138,15 @@ def test_page_text_keeps_what_stands_beside_the_paragraphs():
     html = ("<body><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul><article><h1>A heading of thirty letters</h1>"
             f"<p>A short lead.</p><div>{''.join(f'<p>{p}</p>' for p in long)}</div><aside>Advert</aside></article></body>")
     assert extraction.main_text(html) == " ".join(["A heading of thirty letters A short lead.", *(p.strip() for p in long)])
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content no-sidebar'", "div class='post has-comments'", "form id=page"])
+def test_page_text_in_a_wrapper_named_like_an_aside(wrapper):
+    html = (f"<body><{wrapper}><p>The article stands here, in more words than all the rest.</p><div class='related-posts'>"
+            f"<p>More</p></div></{wrapper.split()[0]}><div class=site-footer>(c)</div></body>")
+    assert extraction.main_text(html) == "The article stands here, in more words than all the rest."
+
+
+def test_page_text_without_comments_longer_than_it():
+    html = f"<body><div><p>A short article.</p></div><div id=comments><p>{'I think so too. ' * 50}</p></div></body>"
+    assert extraction.main_text(html) == "A short article."

@@ -7,7 +7,9 @@ children's densities, and the element with the largest score holds the article.
 All of the article or main element around it belongs to it, headings and short
 paragraphs included. Outside that, elements that are no less dense than the
 thinnest one on the way from the body to it do, as when an article is in several parts.
-Menus, forms, adverts and the like inside are left out by their names.
+Menus, forms, adverts and the like inside are left out by their names, unless
+they hold most of the page's text outside links, as a form around a whole page does.
+Comments are left out however long they are.
 
 Cases: null or empty pages, and pages without text, give an empty text; unclosed
 and crossed tags are closed where a browser would; text outside any tag counts
@@ -33,11 +35,17 @@ RAW = frozenset("script style textarea title noscript template iframe svg select
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
-# Words in an element's class, id or role that mark it as no part of the article.
+# Names in an element's class, id or role that mark it as no part of the article. Only whole names count:
+# "related-posts" does, "no-sidebar" and "has-comments" tell of the page's layout.
+COMMENTS = r"comments?|respond|disqus"
+_ASIDE_NAME = (rf"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|sidebar|side|nav[^\W_]*|menu|breadcrumbs?|footer|masthead"
+               rf"|{COMMENTS}|cookies?|consent|notices?|alert|newsletter|subscribe|signup|share|sharing|social"
+               r"|related|recommended|popup|modal|hidden|contentinfo|complementary|search)")
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|nav\w*|menu|breadcrumbs?|footer|masthead"
-    r"|comments?|respond|disqus|cookies?|consent|notices?|alert|newsletter|subscribe|signup|share|sharing|social"
-    r"|related|recommended|popup|modal|hidden|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:(?:site|page|main|global|primary|secondary|top|bottom|left|right|post|article|entry|user)[_-]+)?"
+    rf"{_ASIDE_NAME}(?:[_-]+(?:{_ASIDE_NAME}|area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list"
+    r"|media|posts?|section|slot|stories|thread|unit|widget|wrap|wrapper|articles?|\d+))*(?!\S)", re.I)
+COMMENT_NAMES = re.compile(rf"(?:^|[\s_-])(?:{COMMENTS})(?:$|[\s_-])", re.I)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -45,22 +53,22 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*
 class Element:
     """An element with its text and child elements in order, and counts over all below it."""
 
-    __slots__ = ("aside", "chars", "content", "density", "link_chars", "link_tags", "name", "parent", "tags")
+    __slots__ = ("aside", "chars", "comments", "content", "density", "link_chars", "link_tags", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Element | None, aside: bool, comments: bool = False):
+        self.name, self.parent, self.aside, self.comments = name, parent, aside, comments
         self.content: list[str | Element] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
 
 
-def _is_aside(name: str, attributes: str, inside: Element) -> bool:
-    if name in ASIDE or (name == "header" and inside.name in ("body", "html", "div")):
-        return True
+def _is_aside(name: str, attributes: str, inside: Element) -> tuple[bool, bool]:
+    """Whether an element is an aside, and whether it holds comments."""
+    by_tag = name in ASIDE or (name == "header" and inside.name in ("body", "html", "div"))
     if not attributes or name in ("body", "html", "article", "main"):
-        return False
-    named = " ".join("".join(groups) for groups in NAMING.findall(attributes))
-    return bool(ASIDE_NAMES.search(named) or HIDDEN.search(attributes))
+        return by_tag, False
+    named = ASIDE_NAMES.search(" ".join("".join(groups) for groups in NAMING.findall(attributes)))
+    return bool(by_tag or named or HIDDEN.search(attributes)), bool(named and COMMENT_NAMES.search(named.group()))
 
 
 def parse(html: str) -> list[Element]:
@@ -98,7 +106,7 @@ def parse(html: str) -> list[Element]:
                     above = above.parent
                 if above is not None and above.name in ("p", "li", "dt", "dd") and (above.name == "p" or above.name == name):
                     here = above.parent
-            element = Element(name, here, _is_aside(name, attributes, here))
+            element = Element(name, here, *_is_aside(name, attributes, here))
             here.content.append(element)
             elements.append(element)
             if name not in VOID and not attributes.endswith("/"):
@@ -107,7 +115,7 @@ def parse(html: str) -> list[Element]:
 
 
 def measure(elements: list[Element]) -> None:
-    """Count characters and tags below each element, then set its composite density."""
+    """Count characters and tags below each element, then set its composite density and whether it's an aside after all."""
     for x in reversed(elements):
         x.chars += sum(len(" ".join(t.split())) for t in x.content if isinstance(t, str))
         if x.name == "a":
@@ -120,6 +128,8 @@ def measure(elements: list[Element]) -> None:
     body = elements[0]
     links = body.link_chars / max(1, body.chars)
     for x in elements:
+        if x.aside and not x.comments and 2 * (x.chars - x.link_chars) > body.chars - body.link_chars:
+            x.aside = False
         if x.chars:
             plain = max(1, x.chars - x.link_chars)
             base = log(x.chars / plain * x.link_chars + links * x.chars + e)
