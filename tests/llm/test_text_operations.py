@@ -86,6 +86,28 @@ def test_license_places(spark, tmp_path):
         assert r.doc_id != 4 or r.labels == "mit"
 
 
+def _license_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = list(enumerate((*licenses.PHRASES, *licenses.NOTICES)))
+    found = licenses.find_licenses(docs, F.col("text"), ["doc_id"]).select("doc_id", licenses._labels(index).alias("labels"))
+    return [r.labels for r in found.orderBy("doc_id").collect()]
+
+
+def test_license_notices_in_their_own_words(spark):
+    notices = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided": "bsd",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "under the terms of the GNU Lesser General Public License as published by": "gpl,lgpl",
+        "under the terms of the GNU Affero General Public License as published by": "agpl,gpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc",
+        "Text and pictures are licensed under CC BY 4.0.": "cc",
+    }
+    assert _license_labels(spark, list(notices)) == list(notices.values())
+
+
 def test_fingerprints_follow_edits(spark, folder):
     rows = spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()
     got = {r.doc_id: r for r in fingerprints.fingerprint_report(spark, folder).collect()}

@@ -43,22 +43,30 @@ def _phrase(label: str, text: str) -> Notice:
     return Notice(label, tuple((w, i) for i, w in enumerate(text.split())), True)
 
 
+def _notice(label: str, sentence: str, rare: str) -> Notice:
+    words = sentence.split()
+    return Notice(label, tuple((w, words.index(w)) for w in rare.split()))
+
+
 PHRASES = (
     _phrase("mit", "mit license"),
     _phrase("apache", "apache license"),
     _phrase("gpl", "general public license"),
 )
 
-# Rare words of the opening sentence of well-known licence notices, by their place in it.
+# The opening sentence of well-known licence notices, and its rare words.
 NOTICES = (
-    Notice("mit", (("permission", 0), ("hereby", 2), ("granted", 3), ("charge", 6), ("obtaining", 10))),
-    Notice("bsd", (("redistribution", 0), ("source", 4), ("binary", 6), ("modification", 10), ("permitted", 12))),
-    Notice("isc", (("permission", 0), ("modify", 4), ("distribute", 6), ("purpose", 11), ("fee", 15), ("granted", 18))),
-    Notice("mpl", (("mozilla", 0), ("public", 1), ("license", 2))),
-    Notice("lgpl", (("lesser", 0), ("general", 1), ("public", 2), ("license", 3))),
-    Notice("agpl", (("affero", 0), ("general", 1), ("public", 2), ("license", 3))),
-    Notice("cc", (("creative", 0), ("commons", 1))),
-    Notice("cc", (("licensed", 0), ("under", 1), ("cc", 2), ("by", 3))),
+    _notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "permission hereby granted charge obtaining"),
+    _notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+            "redistribution source binary modification permitted"),
+    *(_notice("isc", f"permission to use copy modify {and_} distribute this software for any purpose with or without fee "
+              "is hereby granted", "permission modify distribute purpose fee granted") for and_ in ("and", "and or")),
+    _phrase("mpl", "mozilla public license"),
+    _phrase("lgpl", "lesser general public license"),
+    _phrase("agpl", "affero general public license"),
+    _phrase("cc", "creative commons"),
+    _phrase("cc", "licensed under cc by"),
 )
 
 
