@@ -108,6 +108,15 @@ def test_license_notices_in_their_own_words(spark):
     assert _license_labels(spark, list(notices)) == list(notices.values())
 
 
+def test_license_notice_whose_missing_word_stands_elsewhere(spark):
+    notice = "Permission is hereby granted, free of charge, to any person {} a copy of this software."
+    plain = [notice.format("obtaining")] * 3
+    texts = [notice.format("getting") + " Much more text. " * 9 + "After obtaining it, he left.",
+             notice.format("getting").replace("Permission", "Leave") + " Obtaining permission.",
+             notice.format("obtaining").replace("hereby", "now")]
+    assert _license_labels(spark, [*texts, *["permission hereby granted charge"] * 9, *plain])[:3] == ["mit", "", ""]
+
+
 def test_fingerprints_follow_edits(spark, folder):
     rows = spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()
     got = {r.doc_id: r for r in fingerprints.fingerprint_report(spark, folder).collect()}

@@ -3,10 +3,11 @@
 The index holds, for each licence notice, its rare words and their places. A
 scan keeps only the words of a text that are in the index, with their
 positions. How many texts hold each word then gives its rarity over the whole
-corpus. For each notice, the rarest of its words that a text has is looked up:
-every place of that word says where the notice would start, and the other
-words must stand at their places relative to that start. Key phrases must match
-in full; a longer notice may lack a fifth of its rare words.
+corpus. For each notice, its rarest words are looked up, one more than it may
+lack: every place of such a word says where the notice would start, and the
+other words must stand at their places relative to that start. Short phrases
+must match in full; a longer notice may lack a fifth of its rare words, but not
+its key phrase.
 
 Everything is done row by row with SQL functions, so one licence that stands in
 a third of all texts needs no more memory or time than any other.
@@ -32,20 +33,25 @@ ENOUGH = 0.8
 
 
 class Notice(NamedTuple):
-    """A label, and the notice's rare words with their places, counted in words from its start."""
+    """A label, the notice's rare words with their places, counted in words from its start, and those it can't lack."""
 
     label: str
     words: tuple[tuple[str, int], ...]
-    phrase: bool = False
+    key: tuple[str, ...]
+
+    @property
+    def spare(self) -> int:
+        """How many of its rare words a notice may lack."""
+        return min(len(self.words) - len(self.key), int(len(self.words) * (1 - ENOUGH) + 1e-9))
 
 
 def _phrase(label: str, text: str) -> Notice:
-    return Notice(label, tuple((w, i) for i, w in enumerate(text.split())), True)
+    return Notice(label, tuple((w, i) for i, w in enumerate(text.split())), tuple(text.split()))
 
 
-def _notice(label: str, sentence: str, rare: str) -> Notice:
+def _notice(label: str, sentence: str, rare: str, key: str) -> Notice:
     words = sentence.split()
-    return Notice(label, tuple((w, words.index(w)) for w in rare.split()))
+    return Notice(label, tuple((w, words.index(w)) for w in rare.split()), tuple(key.split()))
 
 
 PHRASES = (
@@ -54,14 +60,14 @@ PHRASES = (
     _phrase("gpl", "general public license"),
 )
 
-# The opening sentence of well-known licence notices, and its rare words.
+# The opening sentence of well-known licence notices, its rare words, and the key phrase among them.
 NOTICES = (
     _notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-            "permission hereby granted charge obtaining"),
+            "permission hereby granted charge obtaining", "hereby granted"),
     _notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-            "redistribution source binary modification permitted"),
-    *(_notice("isc", f"permission to use copy modify {and_} distribute this software for any purpose with or without fee "
-              "is hereby granted", "permission modify distribute purpose fee granted") for and_ in ("and", "and or")),
+            "redistribution source binary forms modification permitted", "binary forms"),
+    *(_notice("isc", f"permission to use copy modify {joined} distribute this software for any purpose with or without fee "
+              "is hereby granted", "permission modify distribute purpose fee hereby granted", "hereby granted") for joined in ("and", "and or")),
     _phrase("mpl", "mozilla public license"),
     _phrase("lgpl", "lesser general public license"),
     _phrase("agpl", "affero general public license"),
@@ -84,8 +90,8 @@ def indexed_words(docs: DataFrame, text: Column, words: list[str], keep: list[st
             .select(*keep, F.size("words_").cast("long").alias("n_words"), found.alias("hits")))
 
 
-def _has(word: str) -> Column:
-    return F.exists("hits", lambda h: h["word"] == word)
+def _has(word: str, hits: Column | str = "hits") -> Column:
+    return F.exists(hits, lambda h: h["word"] == word)
 
 
 def word_rarity(hits: DataFrame, words: list[str]) -> dict[str, float]:
@@ -95,26 +101,31 @@ def word_rarity(hits: DataFrame, words: list[str]) -> dict[str, float]:
     return {w: math.log((row["n_"] + 1) / ((row[w] or 0) + 1)) for w in words}
 
 
-def _rarest(notice: Notice, rarity: dict[str, float]) -> Column:
-    """The rarest of the notice's words that the text has, with its place in the notice; null if it has none."""
-    by_rarity = sorted(notice.words, key=lambda p: (-rarity[p[0]], p))
-    return F.coalesce(*[F.when(_has(w), F.struct(F.lit(w).alias("word"), F.lit(i).alias("place")))
-                        for w, i in by_rarity])
-
-
-def _places(notice: Notice, rarest: str) -> Column:
+def _places(notice: Notice, rarity: dict[str, float]) -> Column:
     """Where the notice stands in the text: its start, and the share of its rare words found there."""
     width = max(i for _, i in notice.words) + 1
+    sought = sorted(notice.words, key=lambda p: (-rarity[p[0]], p))[:notice.spare + 1]
 
     def at(hit: Column, k: Column) -> Column:
-        start = hit["at"] - F.col(f"{rarest}.place")
         near = F.slice("hits", F.greatest(k + 2 - width, F.lit(1)), F.lit(2 * width - 1))
-        fits = F.filter(near, lambda x: reduce(or_, [(x["word"] == w) & (x["at"] == start + i)
-                                                     for w, i in notice.words]))
-        return F.when(hit["word"] == F.col(f"{rarest}.word"),
-                      F.struct(start.alias("at"), (F.size(fits) / len(notice.words)).alias("share")))
 
-    least = 1.0 if notice.phrase or len(notice.words) < 5 else ENOUGH
+        def starting(start: Column, rarer: list[str]) -> Column:
+            fits = F.filter(near, lambda x: reduce(or_, [(x["word"] == w) & (x["at"] == start + i)
+                                                         for w, i in notice.words]))
+
+            def place(found: Column) -> Column:
+                # A start that a rarer word gives too is counted there.
+                lacks = [~_has(w, found) for w in notice.key] if notice.spare else []
+                again = [_has(w, found) for w in rarer]
+                here = F.struct(start.alias("at"), (F.size(found) / len(notice.words)).alias("share"))
+                return F.when(~reduce(or_, [*lacks, *again], F.lit(False)), here)
+
+            return F.transform(F.array(fits), place)[0]
+
+        return F.coalesce(*[F.when(hit["word"] == w, starting(hit["at"] - i, [v for v, _ in sought[:n]]))
+                            for n, (w, i) in enumerate(sought)])
+
+    least = (len(notice.words) - notice.spare) / len(notice.words)
     return F.filter(F.array_compact(F.transform("hits", at)), lambda p: p["share"] >= least - 1e-9)
 
 
@@ -125,9 +136,7 @@ def find_licenses(docs: DataFrame, text: Column, keep: list[str], phrases: tuple
     words = sorted({w for n in index for w, _ in n.words})
     found = settled(indexed_words(docs, text, words, keep))
     rarity = word_rarity(found, words)
-    sought = found.select("*", *[_rarest(n, rarity).alias(f"rarest_{k}") for k, n in enumerate(index)])
-    return sought.select(*keep, "n_words", *[F.when(F.col(f"rarest_{k}").isNotNull(), _places(n, f"rarest_{k}"))
-                                             .otherwise(F.array()).alias(f"places_{k}") for k, n in enumerate(index)])
+    return found.select(*keep, "n_words", *[_places(n, rarity).alias(f"places_{k}") for k, n in enumerate(index)])
 
 
 def _labels(index: list[tuple[int, Notice]]) -> Column:
