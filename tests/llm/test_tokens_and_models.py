@@ -4,6 +4,7 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,6 +108,15 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_toxic_grams_beside_a_word_with_a_null_character():
+    # Made up for the test: a text with U+0000 inside a word, next to others.
+    texts = ["broken\0word here", "an awful insult", "kind words"]
+    row, gram = toxicity.text_grams(pa.array(texts, pa.large_string()))
+    for k, text in enumerate(texts[1:], 1):
+        alone = toxicity.text_grams(pa.array([text], pa.large_string()))[1]
+        assert gram[row == k].tolist() == alone.tolist()
+
+
 @pytest.mark.parametrize(("report", "label", "least"), [(quality.quality_report, "quality", 0.9), (toxicity.toxicity_report, "toxic", 0.9)])
 def test_classifiers_on_held_out_labels(spark, small_dir, report, label, least):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").select("doc_id", label)

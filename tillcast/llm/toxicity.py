@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,9 @@ class Model(NamedTuple):
 
 
 def word_grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of each word, and the word's number. A word is framed by an edge mark on either side."""
-    text = "\0" + "\0".join(distinct.to_pylist()).lower() + "\0"
+    """Hashed n-grams of each word, and the word's number. A word is framed by an edge mark, U+0000, on either side."""
+    plain = pc.replace_substring(distinct, "\0", "\ufffd")
+    text = "\0" + "\0".join(plain.to_pylist()).lower() + "\0"
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     edges = np.cumsum(chars == 0)
     word = edges - 1
