@@ -108,6 +108,13 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_top_products_with_repeated_rows(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows + rows[:1] * 2 + rows[-1:] * 5, "vec_id long, embedding array<double>").repartition(3)
+    got = topk.top_products(topk.whole_vectors(table, "vec_id", "embedding"), F.col("vec_id") == 1).collect()
+    assert [(r["rank"], r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_toxic_grams_beside_a_word_with_a_null_character():
     # Made up for the test: a text with U+0000 inside a word, next to others.
     texts = ["broken\0word here", "an awful insult", "kind words"]

@@ -16,7 +16,8 @@ summed without rounding.
 
 Cases: null vectors and those with null or non-finite components take no part;
 shorter vectors count as filled up with zeros; a query never finds rows with its
-own id; equal scores go by smaller id; fewer than k candidates give fewer rows.
+own id; repeated rows count once; equal scores go by smaller id; fewer than k
+candidates give fewer rows.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def _first(entries: DataFrame, k: int) -> DataFrame:
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """query_id, rank, vec_id and score of each query's k largest inner products with the other vectors."""
-    vectors = settled(vectors)
+    vectors = settled(vectors.distinct())
     queries = vectors.where(is_query)
     total, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("x"))).first()
     blocks = (-(-queries.count() // QUERY_BLOCK) or 1, -(-total // VECTOR_BLOCK) or 1)
