@@ -124,6 +124,19 @@ def test_toxic_grams_beside_a_word_with_a_null_character():
         assert gram[row == k].tolist() == alone.tolist()
 
 
+def test_every_sure_gram_is_a_feature(spark):
+    # Made up for the test: 300 words that stand for a wide toxic vocabulary.
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("bcdfghjklm"), 7)) for _ in range(300)]
+    rows = [(i, " ".join(words) if i % 2 else "a nice and quiet text", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    grams = np.unique(toxicity.word_grams(pa.array(words))[0])
+    assert len(grams) > 1024 and np.isin(grams, model.features).all()
+    scores = docs.select("toxic", toxicity.toxicity(docs, model).alias("score")).distinct().collect()
+    assert all((r.score > 0.9) == (r.toxic == 1) for r in scores)
+
+
 @pytest.mark.parametrize(("report", "label", "least"), [(quality.quality_report, "quality", 0.9), (toxicity.toxicity_report, "toxic", 0.9)])
 def test_classifiers_on_held_out_labels(spark, small_dir, report, label, least):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").select("doc_id", label)

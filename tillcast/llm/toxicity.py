@@ -28,7 +28,7 @@ from tillcast.llm.labels import labelled_texts, report, text_score
 from tillcast.llm.words import text_slices, words_of
 
 MOST_LABELLED = 20_000
-MOST_FEATURES = 1024
+ENTRIES = 1 << 20
 BITS = 20
 SIZES = (3, 4, 5)
 SURE = 3.5
@@ -99,20 +99,35 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["gram", "toxic", "clean"])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Logistic regression with a squared penalty, by accelerated gradient descent."""
-    scale = 4.0 / (np.square(x).sum(axis=1).mean() * 2 + 1)
-    w = last = np.zeros(x.shape[1] + 1)
+def _fit(ends: np.ndarray, has: np.ndarray, ratio: np.ndarray, y: np.ndarray, penalty: float = 1e-3,
+         steps: int = 600) -> tuple[np.ndarray, float]:
+    """Logistic regression with a squared penalty, by accelerated gradient descent.
+
+    Row ``k`` has the features ``has[ends[k]:ends[k + 1]]``, each with its ratio as value.
+    """
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + ENTRIES, ENTRIES)).clip(0, len(y)))
+    parts = [(slice(a, b), has[ends[a]:ends[b]], np.repeat(np.arange(b - a, dtype=np.int32), np.diff(ends[a:b + 1])))
+             for a, b in zip(cuts[:-1], cuts[1:])]
+    squares = sum(float(np.square(ratio)[column].sum()) for _, column, _ in parts)
+    scale = 4.0 / (squares / len(y) * 2 + 1)
+    w = last = np.zeros(len(ratio) + 1)
     for k in range(steps):
         ahead = w + k / (k + 3) * (w - last)
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30))) - y
-        slope = np.append(error @ x / len(y) + penalty * ahead[:-1], error.mean())
+        values, slope = ahead[:-1] * ratio, np.zeros(len(w))
+        for rows, column, row in parts:
+            total = np.bincount(row, values[column], rows.stop - rows.start) + ahead[-1]
+            error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - y[rows]
+            slope[:-1] += np.bincount(column, error[row], len(ratio))
+            slope[-1] += error.sum()
+        slope[:-1] *= ratio
+        slope /= len(y)
+        slope[:-1] += penalty * ahead[:-1]
         last, w = w, ahead - scale * slope
     return w[:-1], float(w[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
-    """A model from at most ``most`` labelled documents; what reaches the driver is bounded by that and the features."""
+    """A model from at most ``most`` labelled documents; what reaches the driver are the features that each has."""
     texts = labelled_texts(docs, labels, "toxic", most)
     n = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     none = Model(np.zeros(0, np.int64), np.zeros(0), -np.inf)
@@ -122,12 +137,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
     ratio = F.log(toxic / (n[1] + 2)) - F.log(clean / (n[0] + 2))
     ratios = (map_arrow(texts, _counts, "gram long, toxic long, clean long").groupBy("gram")
               .agg(ratio.alias("ratio"), (ratio / F.sqrt(1 / toxic + 1 / clean)).alias("sure"))
-              .where(F.abs("sure") >= SURE).orderBy(F.abs("sure").desc(), "gram").limit(MOST_FEATURES)
-              .orderBy("gram").collect())
-    if not ratios:
+              .where(F.abs("sure") >= SURE).select("gram", "ratio").toArrow().sort_by("gram"))
+    if not len(ratios):
         return none
-    features = np.array([r["gram"] for r in ratios], np.int64)
-    ratio = np.array([r["ratio"] for r in ratios])
+    features, ratio = ratios.column("gram").to_numpy(), ratios.column("ratio").to_numpy()
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in text_slices(batches, "text"):
@@ -137,10 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
                                              names=["label", "has"])
 
     rows = map_arrow(texts, present, "label int, has array<int>").toArrow()
-    x = np.zeros((len(rows), len(features)))
     has = rows.column("has").combine_chunks()
-    x[np.repeat(np.arange(len(rows)), np.diff(has.offsets.to_numpy())), has.flatten().to_numpy()] = 1
-    weights, constant = _fit(x * ratio, rows.column("label").to_numpy().astype(float))
+    weights, constant = _fit(has.offsets.to_numpy(), has.flatten().to_numpy(), ratio,
+                             rows.column("label").to_numpy().astype(float))
     return Model(features, weights * ratio, constant)
 
 
