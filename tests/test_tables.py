@@ -71,10 +71,15 @@ def test_date_split_sorts_only_what_it_needs(spark, tiny_dir):
 
 
 def test_interrupted_search_reuses_finished_fits(spark, tmp_path, monkeypatch):
-    rows = [(i, float(i % 7), i % 2) for i in range(60)]
-    train = trees.vectorize(spark.createDataFrame(rows, "row_id long, label double, fold int")
-                            .withColumn("x", F.col("label")), ["x"], [0.0], ["row_id", "label", "fold"])
-    search = lambda: trees.cross_validate_boosted(train, [trees.Candidate(2, 2, 0.1)], 2, log=os.path.join(tmp_path, "log"))
-    first = search()
-    monkeypatch.setattr(trees, "boosted_trees", lambda *a: pytest.fail("fitted again"))
-    assert search() == first
+    rows = [(i, i % 2, float(i % 7), [float(i % 7)]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "row_id long, part int, label double, features array<float>")
+
+    def search(rows):
+        return trees.cross_validate(trees.bin_rows(rows, ["x"], None), [trees.Candidate(2, 2, 0.1)], 2,
+                                    log=os.path.join(tmp_path, "log"))
+
+    first = search(frame)
+    with monkeypatch.context() as patch:
+        patch.setattr(trees, "_fit", lambda *a, **k: pytest.fail("fitted again"))
+        assert search(frame) == first
+    assert search(frame.withColumn("label", F.col("label") * 2)) != first

@@ -1,7 +1,7 @@
 """Sales analytics and forecasting on Apache Spark.
 
 The package turns order-line tables into calendar, history and customer
-features, trains boosted regression trees with Spark MLlib, reports errors and
+features, trains boosted regression trees, reports errors and
 trends as DataFrames, and scores JSON requests in batch or as a stream.
 """
 

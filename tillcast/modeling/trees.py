@@ -1,104 +1,276 @@
-"""Tree-ensemble training with Spark MLlib, packaged for saving and scoring.
-
-A fitted model is a ``PipelineModel`` of stock stages:
-
-1. ``SQLTransformer`` that casts each manifest column to single precision and
-   replaces a missing value by its training mean (0 for a column that had no
-   values), because the tree learners accept no missing input;
-2. ``VectorAssembler`` in manifest order;
-3. the tree model (boosted trees or a random forest).
-
-So a saved model scores any table that has the manifest's columns, whether
-they come from the feature table or from JSON requests.
-
-Training data is hash-partitioned by row id and sorted inside each
-partition before fitting, which makes a fit with a given seed repeatable no
-matter how the input happened to be partitioned.
+"""Boosted regression trees and random forests over large tables, and the models they give.
+
+Rows are binned once to one byte a value and kept in the shared checkpoint
+folder. A fit reads them in one stage whose tasks grow the trees together: the
+rows stay where they are, and only histograms are exchanged (see ``growing``).
+Fits that don't fill the cluster run side by side, so a parameter search takes
+about as long as its work divided by the cores. A lost executor restarts the fits
+that used it, not the search.
+
+As every tree of a boosted model only adds to the earlier ones, one fit gives the
+errors of all shorter models too. A fit with several tasks is a barrier stage,
+which needs all its tasks to run at once and doesn't work with dynamic allocation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import base64
+import hashlib
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import BarrierTaskContext, StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.modeling.growing import LEAF, Grower, Growth
+from tillcast.session import ship_package, work_dir
 from tillcast.spec import TreeParams
 
-VECTOR = "features_vec"
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def imputer_stage(manifest: Sequence[str], means: Sequence[float]) -> SQLTransformer:
-    parts = [f"coalesce(CAST({_quote(n)} AS FLOAT), CAST({float(m)!r} AS FLOAT)) AS `_in{i}`"
-             for i, (n, m) in enumerate(zip(manifest, means))]
-    return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
+ROWS_PER_TASK = 4_000_000
+MOST_TASKS = 64
 
+NODES = ("tree int, node int, n_rows long, feature int, threshold double, missing_left boolean, "
+         "left_node int, right_node int, leaf_value double, gain double")
 
-def assembler_stage(manifest: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"_in{i}" for i in range(len(manifest))], outputCol=VECTOR)
 
+@dataclass(frozen=True)
+class TreeModel:
+    """An ensemble and the features it reads, in order.
 
-def scoring_model(manifest: Sequence[str], means: Sequence[float], tree_model) -> PipelineModel:
-    return PipelineModel([imputer_stage(manifest, means), assembler_stage(manifest), tree_model])
-
-
-def vectorize(df: DataFrame, manifest: Sequence[str], means: Sequence[float], keep: Sequence[str]) -> DataFrame:
-    """Impute and assemble once, keeping only ``keep`` columns and the vector."""
-    out = assembler_stage(manifest).transform(imputer_stage(manifest, means).transform(df))
-    return out.select(*keep, VECTOR)
+    A prediction is the sum of one leaf value of each tree; the mean label is a
+    tree of its own, numbered -1. Missing features take ``fill``, or without it
+    the side that each split learned for them.
+    """
 
+    names: list[str]
+    fill: list[float] | None
+    nodes: pa.Table
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Predictions for rows of single-precision features (missing: NaN)."""
+        column = {n: self.nodes.column(n).to_numpy() for n in self.nodes.column_names}
+        roots = np.flatnonzero(column["node"] == 0)
+        first = np.repeat(roots, np.diff(np.append(roots, len(column["node"]))))
+        left, right = first + column["left_node"], first + column["right_node"]
+        feature, threshold = column["feature"], column["threshold"]
+        missing_left, value = column["missing_left"].astype(bool), column["leaf_value"]
+        fill = None if self.fill is None else np.array(self.fill, np.float32)
+
+        def score(x: np.ndarray) -> np.ndarray:
+            lacks = np.isnan(x)
+            if fill is not None:
+                x, lacks = np.where(lacks, fill, x), np.zeros_like(lacks)
+            out = np.zeros(len(x))
+            for root in roots:
+                at = np.full(len(x), root)
+                inner = np.flatnonzero(feature[at] != LEAF)
+                while len(inner):
+                    node = at[inner]
+                    f = feature[node]
+                    go_left = np.where(lacks[inner, f], missing_left[node], x[inner, f] < threshold[node])
+                    at[inner] = np.where(go_left, left[node], right[node])
+                    inner = inner[feature[at[inner]] != LEAF]
+                out += value[at]
+            return out
+
+        return score
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df``, which has a column for each feature, with ``prediction``."""
+        ship_package(df.sparkSession)
+        score = self.scorer()
+
+        def predict(*columns: pa.Array) -> pa.Array:
+            x = np.empty((len(columns[0]), len(columns)), np.float32)
+            for i, c in enumerate(columns):
+                x[:, i] = c.to_numpy(zero_copy_only=False)
+            return pa.array(score(x))
+
+        features = [F.col(_quote(n)).cast("float") for n in self.names]
+        return df.withColumn("prediction", F.arrow_udf(predict, "double")(*features))
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the error that all splits took away."""
+        feature, gain = self.nodes.column("feature").to_numpy(), self.nodes.column("gain").to_numpy()
+        inner = feature != LEAF
+        by_feature = np.bincount(feature[inner], gain[inner], len(self.names))
+        return (by_feature / max(by_feature.sum(), 1e-300)).tolist()
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.nodes.to_pandas(), NODES)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.nodes).coalesce(1).write.parquet(f"{path}/nodes")
+        about = json.dumps({"names": self.names, "fill": self.fill})
+        spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/features")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> TreeModel:
+        about = json.loads(spark.read.text(f"{path}/features").first().value)
+        nodes = spark.read.schema(NODES).parquet(f"{path}/nodes").orderBy("tree", "node").toArrow()
+        if not len(nodes):
+            raise ValueError(f"{path} has no nodes")
+        return TreeModel(about["names"], about["fill"], nodes)
 
-def stable_layout(df: DataFrame, partitions: int, row_id: str = "row_id") -> DataFrame:
-    """Partition by row id and sort inside partitions: a repeatable training layout."""
-    return df.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def boosted_trees(params: TreeParams, label: str = "label") -> GBTRegressor:
-    return GBTRegressor(featuresCol=VECTOR, labelCol=label, predictionCol="prediction", lossType="squared",
-                        maxIter=params.num_trees, maxDepth=params.max_depth, stepSize=params.learning_rate,
-                        seed=params.seed, maxBins=params.max_bins, subsamplingRate=1.0,
-                        featureSubsetStrategy="all", checkpointInterval=10)
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Rows ready for fits: ``part``, ``label`` and a byte for each feature, by the ``edges`` of its bins.
 
-def random_forest(num_trees: int, max_depth: int, seed: int = 42, label: str = "label") -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol=VECTOR, labelCol=label, predictionCol="prediction",
-                                 numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=32,
-                                 checkpointInterval=10)
+    A value's bin is the number of edges that aren't above it; the last bin is that of missing values.
+    """
 
+    names: list[str]
+    fill: list[float] | None
+    edges: list[np.ndarray]
+    bins: int
+    tasks: int
+    rows: DataFrame
 
-def absolute_errors(model, data: DataFrame, label: str = "label") -> DataFrame:
-    pred = model.transform(data)
-    return pred.select("*", F.abs(F.col(label) - F.col("prediction")).alias("_abs_error"))
 
+def _edges(rows: DataFrame, width: int, bins: int) -> list[np.ndarray]:
+    """Bin edges of each feature from its quantiles; the last one lies just above the largest value.
 
-def mae(model, data: DataFrame, label: str = "label") -> float:
-    return absolute_errors(model, data, label).agg(F.avg("_abs_error")).first()[0]
+    The outer quantiles halve the way to the extremes step by step, as amounts differ most there.
+    """
+    tail = (bins - 3) // 8
+    step = 1 / (bins - 2 - 2 * tail)
+    share = sorted([i * step for i in range(1, bins - 2 - 2 * tail)]
+                   + [x for i in range(1, tail + 1) for x in (step / 2 ** i, 1 - step / 2 ** i)])
+    value = [F.col("features")[i] for i in range(width)]
+    found = rows.agg(*[F.percentile_approx(v, share, 10_000).alias(f"q{i}") for i, v in enumerate(value)],
+                     *[F.min(v).alias(f"a{i}") for i, v in enumerate(value)],
+                     *[F.max(v).alias(f"z{i}") for i, v in enumerate(value)]).first()
+    out = []
+    for i in range(width):
+        if found[f"z{i}"] is None:
+            out.append(np.zeros(0, np.float32))
+            continue
+        inner = np.unique(np.array(found[f"q{i}"], np.float32))
+        top = np.nextafter(np.float32(found[f"z{i}"]), np.float32(np.inf))
+        out.append(np.append(inner[inner > np.float32(found[f"a{i}"])], top))
+    return out
 
 
-def staged_mae(model, data: DataFrame) -> list[float]:
-    """Mean absolute error of the first k trees, for k = 1 .. number of trees.
+def bin_rows(rows: DataFrame, names: Sequence[str], fill: Sequence[float] | None, bins: int = 64,
+             trains: Column | None = None) -> BinnedRows:
+    """Bin rows with row_id, part, label and features (an array of floats), for any number of fits.
 
-    Boosting adds trees one by one, so the first k trees of a long model are
-    exactly the model a k-tree fit would produce; one fit scores every size.
+    Bins follow the quantiles of the rows that ``trains`` names (default: all).
+    Rows are laid out by row_id, so that equal rows give equal models.
     """
-    return list(model.evaluateEachIteration(data, "absolute"))
+    spark = rows.sparkSession
+    work_dir(spark)
+    if fill is not None:
+        means = F.array(*[F.lit(float(m)).cast("float") for m in fill])
+        rows = rows.withColumn("features", F.transform("features", lambda x, i: F.coalesce(x, means[i])))
+    edges = _edges(rows.where(trains) if trains is not None else rows, len(names), bins)
+    tasks = max(1, min(MOST_TASKS, spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
+    ship_package(spark)
+
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+            x = values.astype(np.float32).reshape(-1, len(edges))
+            codes = np.empty(x.shape, np.uint8)
+            for i, e in enumerate(edges):
+                codes[:, i] = np.where(np.isnan(x[:, i]), bins - 1, np.searchsorted(e, x[:, i], "right"))
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(edges)), len(x), [None, pa.py_buffer(codes)])
+            yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("label"), packed.cast(pa.binary())],
+                                             names=["part", "label", "codes"])
+
+    laid_out = rows.select("row_id", F.col("part").cast("int").alias("part"), F.col("label").cast("double").alias("label"),
+                           "features").repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    coded = laid_out.mapInArrow(to_bins, "part int, label double, codes binary").checkpoint(eager=True)
+    return BinnedRows(list(names), None if fill is None else [float(m) for m in fill], edges, bins, tasks, coded)
+
+
+def _fit(data: BinnedRows, how: Growth, train_parts: Sequence[int], test_parts: Sequence[int] = (),
+         errors_only: bool = False) -> tuple[pa.Table, list[float]]:
+    """Nodes of an ensemble grown on some parts of the rows, and the mean absolute error of others after each tree."""
+    edges, width, several = data.edges, len(data.names), data.tasks > 1
+    parts = [*train_parts, *test_parts]
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, label, codes = [np.zeros(0, np.int32)], [np.zeros(0)], [np.zeros((0, width), np.uint8)]
+        for batch in batches:
+            keep = np.isin(batch.column("part").to_numpy(), parts)
+            part.append(batch.column("part").to_numpy()[keep])
+            label.append(batch.column("label").to_numpy()[keep])
+            raw = batch.column("codes").cast(pa.binary(width)).buffers()[1]
+            start = batch.column("codes").offset * width
+            codes.append(np.frombuffer(raw, np.uint8)[start:start + len(keep) * width].reshape(-1, width)[keep])
+        context = BarrierTaskContext.get() if several else None
+
+        def add_up(mine: np.ndarray) -> np.ndarray:
+            if context is None:
+                return mine
+            sent = context.allGather(base64.b64encode(np.ascontiguousarray(mine, np.float64).tobytes()).decode())
+            return sum(np.frombuffer(base64.b64decode(s)) for s in sent).reshape(mine.shape)
+
+        share = context.partitionId() if several else 0
+        grower = Grower(np.concatenate(codes), np.concatenate(label), np.isin(np.concatenate(part), train_parts),
+                        np.array([len(e) for e in edges]), how, add_up, share)
+        mean, rows, trees, errors = grower.ensemble()
+        if share:
+            return
+        if not errors_only:
+            if not how.forest:
+                yield _batch(-1, [0], [rows], [LEAF], [np.nan], [False], [0], [0], [mean], [0.0])
+            for number, t in enumerate(trees):
+                threshold = [edges[f][b] if f != LEAF else np.nan for f, b in zip(t.feature, t.bin)]
+                yield _batch(number, np.arange(len(t.feature)), t.rows, t.feature, threshold, t.missing_left, t.left,
+                             t.right, t.value, t.gain)
+        # The errors follow the nodes, as nodes of trees that don't exist.
+        yield _batch(how.num_trees, np.arange(len(errors)), *[np.zeros(len(errors))] * 6, errors, np.zeros(len(errors)))
+
+    ship_package(data.rows.sparkSession)
+    found = data.rows.mapInArrow(grow, NODES, barrier=several).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    is_error = found.column("tree").to_numpy() == how.num_trees
+    return found.filter(~is_error), found.column("leaf_value").to_numpy()[is_error].tolist()
+
+
+def _batch(tree: int, node, rows, feature, threshold, missing_left, left, right, value, gain) -> pa.RecordBatch:
+    columns = [(np.full(len(node), tree), pa.int32()), (node, pa.int32()), (rows, pa.int64()), (feature, pa.int32()),
+               (threshold, pa.float64()), (missing_left, pa.bool_()), (left, pa.int32()), (right, pa.int32()),
+               (value, pa.float64()), (gain, pa.float64())]
+    return pa.RecordBatch.from_arrays([pa.array(np.asarray(v).astype(t.to_pandas_dtype())) for v, t in columns],
+                                      names=[part.split()[0] for part in NODES.split(", ")])
+
+
+def growth(params: TreeParams, bins: int, forest: bool = False) -> Growth:
+    return Growth(params.num_trees, params.max_depth, params.learning_rate, params.seed, bins, forest)
+
+
+def fit(data: BinnedRows, params: TreeParams, train_parts: Sequence[int], test_parts: Sequence[int] = (),
+        forest: bool = False) -> tuple[TreeModel, list[float]]:
+    """An ensemble fitted on ``train_parts``, and the mean absolute error of ``test_parts`` after each of its trees."""
+    nodes, errors = _fit(data, growth(params, data.bins, forest), train_parts, test_parts)
+    return TreeModel(data.names, data.fill, nodes), errors
+
+
+@dataclass(frozen=True)
+class Candidate:
+    num_trees: int
+    max_depth: int
+    learning_rate: float
 
 
 ERRORS = "errors array<double>"
 
 
-def _logged(spark: SparkSession, path: str) -> list[float] | None:
+def _noted(spark: SparkSession, path: str) -> list[float] | None:
     try:
         row = spark.read.schema(ERRORS).parquet(path).first()
     except AnalysisException:
@@ -106,71 +278,41 @@ def _logged(spark: SparkSession, path: str) -> list[float] | None:
     return list(row.errors) if row else None
 
 
-@dataclass
-class Candidate:
-    num_trees: int
-    max_depth: int
-    learning_rate: float
-
-
-def cross_validate_boosted(train: DataFrame, candidates: Sequence[Candidate], folds: int, seed: int = 42,
-                           parallelism: int = 8, fold_col: str = "fold", log: str | None = None) -> list[float]:
-    """Mean k-fold MAE of every candidate (same order as ``candidates``).
+def cross_validate(data: BinnedRows, candidates: Sequence[Candidate], folds: int, seed: int = 42,
+                   forest: bool = False, log: str | None = None) -> list[float]:
+    """Mean absolute error of every candidate over the folds, which are parts 0 to ``folds`` - 1 of the rows.
 
-    ``log`` is a folder for the errors of finished fits. A search that was
-    interrupted finds them there and goes on with the rest.
+    ``log`` is a folder for the errors of finished fits, kept by what the binned
+    rows hold. A search that was interrupted goes on from there.
 
-    Candidates that share depth and learning rate share one fit per fold with
-    the largest tree count; staged errors give the shorter models. Fits run
-    concurrently, each one distributed by Spark.
+    Candidates that share depth and learning rate share one fit a fold, with the
+    most trees; the errors after each tree give the shorter models.
     """
-    groups: dict[tuple[int, float], int] = {}
+    most: dict[tuple[int, float], int] = {}
     for c in candidates:
         key = (c.max_depth, c.learning_rate)
-        groups[key] = max(groups.get(key, 0), c.num_trees)
-    # Costliest fits first, so the last running fits are short ones.
-    tasks = sorted(((key, f) for key in groups for f in range(folds)),
-                   key=lambda t: -(groups[t[0]] * 2 ** t[0][0]))
-
-    def run(task):
-        (depth, rate), f = task
-        done = f"{log}/{groups[(depth, rate)]}-{depth}-{rate!r}-{f}-{seed}" if log else None
-        if done and (known := _logged(train.sparkSession, done)):
-            return task, known
-        fit_rows = train.filter(F.col(fold_col) != f)
-        held = train.filter(F.col(fold_col) == f)
-        model = boosted_trees(TreeParams(groups[(depth, rate)], depth, rate, seed)).fit(fit_rows)
-        errors = staged_mae(model, held)
-        if done:
-            train.sparkSession.createDataFrame([(errors,)], ERRORS).coalesce(1).write.mode("append").parquet(done)
-        return task, errors
-
-    with ThreadPoolExecutor(max(1, min(parallelism, len(tasks)))) as pool:
-        staged = dict(pool.map(run, tasks))
-    out = []
-    for c in candidates:
-        key = (c.max_depth, c.learning_rate)
-        out.append(sum(staged[(key, f)][c.num_trees - 1] for f in range(folds)) / folds)
-    return out
-
-
-def cross_validate_forest(train: DataFrame, settings: Sequence[tuple[int, int]], folds: int, seed: int = 42,
-                          parallelism: int = 8, fold_col: str = "fold") -> list[float]:
-    """Mean k-fold MAE of random forests, one per (num_trees, max_depth) setting.
-
-    A forest grows all its trees level by level in shared passes over the
-    data, so each setting is simply fitted on its own.
-    """
-    tasks = sorted(((s, f) for s in settings for f in range(folds)), key=lambda t: -(t[0][0] * 2 ** t[0][1]))
-
-    def run(task):
-        (trees, depth), f = task
-        model = random_forest(trees, depth, seed).fit(train.filter(F.col(fold_col) != f))
-        return task, mae(model, train.filter(F.col(fold_col) == f))
-
-    with ThreadPoolExecutor(max(1, min(parallelism, len(tasks)))) as pool:
-        scores = dict(pool.map(run, tasks))
-    return [sum(scores[(s, f)] for f in range(folds)) / folds for s in settings]
+        most[key] = max(most.get(key, 0), c.num_trees)
+    # Costliest fits first, so that the last ones to run are short.
+    tasks = sorted(((key, f) for key in most for f in range(folds)), key=lambda t: -most[t[0]] * (t[0][0] + 2))
+    spark = data.rows.sparkSession
+    content = data.rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] if log else None
+
+    def run(task: tuple[tuple[int, float], int]) -> list[float]:
+        (depth, rate), fold = task
+        how = Growth(most[(depth, rate)], depth, rate, seed, data.bins, forest)
+        name = hashlib.sha256(f"{content} {how} {folds} {fold}".encode()).hexdigest()
+        if log and (known := _noted(spark, f"{log}/{name}")):
+            return known
+        errors = _fit(data, how, [f for f in range(folds) if f != fold], [fold], errors_only=True)[1]
+        if log:
+            spark.createDataFrame([(errors,)], ERRORS).coalesce(1).write.mode("append").parquet(f"{log}/{name}")
+        return errors
+
+    at_once = max(1, spark.sparkContext.defaultParallelism // data.tasks)
+    with ThreadPoolExecutor(min(at_once, len(tasks))) as pool:
+        errors = dict(zip(tasks, pool.map(run, tasks)))
+    return [sum(errors[((c.max_depth, c.learning_rate), f)][c.num_trees - 1] for f in range(folds)) / folds
+            for c in candidates]
 
 
 def persist(df: DataFrame) -> DataFrame:

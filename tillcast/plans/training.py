@@ -2,34 +2,29 @@
 
 The labelled feature rows are built once per session and data folder and kept
 in memory and on disk; the fitted models and tuning scores are reused by the
-jobs that need them, because a boosted-tree fit runs many Spark jobs. Only
-models, scores and small aggregates reach the driver.
+jobs that need them. Only models, scores and small aggregates reach the driver.
 
 Tuning: 5-fold cross-validated mean absolute
 error over the training rows, 27 candidates (trees 50/100/200, depth 3/5/7,
 learning rate 0.01/0.1/0.3), the lowest mean error wins and is refitted on all
 training rows. Folds and candidates run concurrently; candidates differing
-only in tree count share one fit per fold (see ``staged_mae``).
+only in tree count share one fit per fold.
 
-MLlib's gradient boosting is Friedman's: unlike XGBoost it has no leaf-weight
-regularisation and no learned direction for missing values (missing values
-are mean-imputed inside the saved pipeline), so predictions and importances
-differ from an XGBoost model of the same data.
+These jobs fill missing features with their training means;
+``missing_aware_trees`` learns a side for them instead.
 """
 
 from __future__ import annotations
 
-import math
 import os
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.modeling import trees
-from tillcast.modeling.trees import Candidate
+from tillcast.modeling.trees import BinnedRows, Candidate, TreeModel
 from tillcast.operators import evaluation, features as feat, model_input as mi, profiling, splits
 from tillcast.session import folder_name, new_run_dir, work_dir
 from tillcast.sources.model_store import ModelStore
@@ -37,6 +32,7 @@ from tillcast.sources.tables import order_lines, table_version
 from tillcast.spec import GridSpec, SalesSpec, TreeParams
 
 _MEMO: dict = {}
+TEST = -1
 
 
 def _memo(spark: SparkSession, data_dir: str, what: tuple, build):
@@ -51,10 +47,9 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(work_dir(spark), "models", folder_name(data_dir))
 
 
-def _search_log(spark: SparkSession, data_dir: str, leak_free: bool) -> str:
-    """Where the finished fits of a search over these very files are noted."""
-    version = table_version(spark, data_dir, "order_lines")
-    return os.path.join(work_dir(spark), "searches", folder_name(data_dir), f"{version}-{int(leak_free)}")
+def _search_log(spark: SparkSession, data_dir: str) -> str:
+    """Where the finished fits of searches are noted."""
+    return os.path.join(work_dir(spark), "searches", folder_name(data_dir))
 
 
 def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -71,6 +66,7 @@ class TrainingSet:
     n_train: int
     n_test: int
     train_mean: float
+    folds: int = 5
     fits: dict = field(default_factory=dict)
 
     @property
@@ -81,27 +77,25 @@ class TrainingSet:
     def test(self) -> DataFrame:
         return self.frame.filter(F.col("is_test"))
 
-    def vectors(self, df: DataFrame, means: list[float] | None = None) -> DataFrame:
-        return trees.vectorize(df, self.manifest, means or self.means, ["row_id", "label", "fold"])
+    def binned(self, label: Column | None = None) -> BinnedRows:
+        """The rows as input of fits: training rows in the part of their fold, test rows in part ``TEST``.
 
-    def pipeline(self, tree_model, means: list[float] | None = None) -> PipelineModel:
-        return trees.scoring_model(self.manifest, means or self.means, tree_model)
-
-    def train_vectors(self) -> DataFrame:
-        """Training rows as vectors, checkpointed once.
-
-        Every tree of a fit runs several small Spark jobs, and each job ships
-        the lineage of its input; reading a checkpoint keeps that lineage
-        short (it nearly halves fit time) and survives lost executors.
+        Rows without a value of ``label`` (default: the label column) are left out.
         """
-        if "train_vectors" not in self.fits:
-            work_dir(self.frame.sparkSession)
-            self.fits["train_vectors"] = self.vectors(self.train).checkpoint(eager=True)
-        return self.fits["train_vectors"]
+        if label is None and "binned" in self.fits:
+            return self.fits["binned"]
+        rows = model_rows(self.frame, self.manifest).withColumn("part", F.when(F.col("is_test"), TEST).otherwise(F.col("fold")))
+        if label is not None:
+            rows = rows.withColumn("label", label).where(F.col("label").isNotNull())
+        data = trees.bin_rows(rows, self.manifest, self.means, trains=F.col("part") != TEST)
+        if label is None:
+            self.fits["binned"] = data
+        return data
 
 
-def _partitions(n: int) -> int:
-    return max(1, math.ceil(n / 20_000))
+def model_rows(frame: DataFrame, manifest: list[str]) -> DataFrame:
+    features = F.array(*[F.col(f"`{n}`").cast("float") for n in manifest])
+    return frame.select("*", features.alias("features"))
 
 
 def build_training_set(lines: DataFrame, spec: SalesSpec = SalesSpec(), leak_free: bool = False,
@@ -126,14 +120,14 @@ def build_training_set(lines: DataFrame, spec: SalesSpec = SalesSpec(), leak_fre
             "is_test", splits.hash_unit(F.col("row_id"), seed, "holdout") < F.lit(float(test_fraction)))
     labelled = splits.cv_folds(labelled, folds, seed)
     named = mi.feature_columns(labelled, manifest)
-    frame = trees.persist(trees.stable_layout(named, _partitions(lines.count())))
+    frame = trees.persist(named)
     counts = frame.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m")).collect()
     by_flag = {r.is_test: r for r in counts}
     n_train = by_flag[False].n if False in by_flag else 0
     n_test = by_flag[True].n if True in by_flag else 0
     means = _column_means(frame.filter(~F.col("is_test")), manifest)
     train_mean = float(by_flag[False].m) if False in by_flag else 0.0
-    return TrainingSet(manifest, means, frame, n_train, n_test, train_mean)
+    return TrainingSet(manifest, means, frame, n_train, n_test, train_mean, folds)
 
 
 def _column_means(df: DataFrame, manifest: list[str]) -> list[float]:
@@ -142,21 +136,25 @@ def _column_means(df: DataFrame, manifest: list[str]) -> list[float]:
 
 
 def training_set(spark: SparkSession, data_dir: str, spec: SalesSpec = SalesSpec(),
-                 leak_free: bool = False) -> TrainingSet:
-    return _memo(spark, data_dir, ("set", spec, leak_free),
-                 lambda: build_training_set(order_lines(spark, data_dir), spec, leak_free))
+                 leak_free: bool = False, folds: int = 5) -> TrainingSet:
+    return _memo(spark, data_dir, ("set", spec, leak_free, folds),
+                 lambda: build_training_set(order_lines(spark, data_dir), spec, leak_free, folds=folds))
 
 
-def fitted_boosted(ts: TrainingSet, params: TreeParams) -> PipelineModel:
-    """Boosted trees fitted on all training rows (reused within the session)."""
-    key = ("gbt", params)
+def _fitted(ts: TrainingSet, params: TreeParams, forest: bool = False) -> tuple[TreeModel, list[float]]:
+    """Trees fitted on all training rows, and their test error after each (reused within the session)."""
+    key = ("forest" if forest else "boosted", params)
     if key not in ts.fits:
-        model = trees.boosted_trees(params).fit(ts.train_vectors())
-        ts.fits[key] = ts.pipeline(model)
+        ts.fits[key] = trees.fit(ts.binned(), params, range(ts.folds), [TEST], forest)
     return ts.fits[key]
 
 
-def test_predictions(ts: TrainingSet, model: PipelineModel) -> DataFrame:
+def fitted_boosted(ts: TrainingSet, params: TreeParams) -> TreeModel:
+    """Boosted trees fitted on all training rows."""
+    return _fitted(ts, params)[0]
+
+
+def test_predictions(ts: TrainingSet, model: TreeModel) -> DataFrame:
     """row_id, order_ts, actual, predicted for the test rows."""
     return (model.transform(ts.test)
             .select("row_id", "order_ts", F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
@@ -186,16 +184,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str, params: TreeParams =
     return test_predictions(ts, fitted_boosted(ts, params)).select("row_id", "actual", "predicted")
 
 
-def importance_table(spark: SparkSession, manifest: list[str], model: PipelineModel) -> DataFrame:
-    values = model.stages[-1].featureImportances.toArray()
-    rows = [(i + 1, n, float(values[i])) for i, n in enumerate(manifest)]
+def importance_table(spark: SparkSession, model: TreeModel) -> DataFrame:
+    rows = [(i + 1, n, v) for i, (n, v) in enumerate(zip(model.names, model.importances()))]
     return spark.createDataFrame(rows, "position int, feature_name string, importance double")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Importance of each manifest feature in the fitted model (sums to 1)."""
     ts = training_set(spark, data_dir)
-    return importance_table(spark, ts.manifest, fitted_boosted(ts, params))
+    return importance_table(spark, fitted_boosted(ts, params))
 
 
 def rank_importances(importances: DataFrame, k: int = 15) -> DataFrame:
@@ -235,8 +232,7 @@ def staged_holdout_error(spark: SparkSession, data_dir: str, max_depth: int = 5,
                          num_trees: int = 200) -> DataFrame:
     """Holdout MAE of the first k trees of one long model, k = 1 .. num_trees."""
     ts = training_set(spark, data_dir)
-    model = trees.boosted_trees(TreeParams(num_trees, max_depth, learning_rate)).fit(ts.train_vectors())
-    staged = trees.staged_mae(model, ts.vectors(ts.test))
+    staged = _fitted(ts, TreeParams(num_trees, max_depth, learning_rate))[1]
     return spark.createDataFrame([(k + 1, float(v)) for k, v in enumerate(staged)], "k int, test_mae double")
 
 
@@ -248,9 +244,9 @@ def log_target_model(spark: SparkSession, data_dir: str, params: TreeParams = Tr
     """
     ts = training_set(spark, data_dir)
     plain = _metrics(test_predictions(ts, fitted_boosted(ts, params)), ts.train_mean)["mae"]
-    train = ts.train_vectors().filter(F.col("label") >= 0).withColumn("log_label", F.log1p("label"))
-    log_model = trees.boosted_trees(params, label="log_label").fit(train)
-    pred = log_model.transform(ts.vectors(ts.test)).select(
+    logs = ts.binned(F.when(F.col("label") >= 0, F.log1p("label")))
+    log_model = trees.fit(logs, params, range(ts.folds))[0]
+    pred = log_model.transform(ts.test).select(
         F.col("label").alias("actual"), F.expm1("prediction").alias("predicted"))
     log_mae = pred.agg(F.avg(F.abs(F.col("actual") - F.col("predicted")))).first()[0]
     return spark.createDataFrame([(plain, float(log_mae))], "mae_plain double, mae_log double")
@@ -268,13 +264,12 @@ def parameter_grid(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec
     return spark.createDataFrame(rows, "num_trees int, max_depth int, learning_rate double")
 
 
-def _grid_scores(spark: SparkSession, data_dir: str, leak_free: bool = False, grid: GridSpec = GridSpec(),
-                 parallelism: int = 16) -> list[tuple[Candidate, float]]:
+def _grid_scores(spark: SparkSession, data_dir: str, leak_free: bool = False, grid: GridSpec = GridSpec()
+                 ) -> list[tuple[Candidate, float]]:
     def build():
-        ts = training_set(spark, data_dir, leak_free=leak_free)
+        ts = training_set(spark, data_dir, leak_free=leak_free, folds=grid.folds)
         cands = grid_candidates(grid)
-        scores = trees.cross_validate_boosted(ts.train_vectors(), cands, grid.folds, grid.seed, parallelism,
-                                              log=_search_log(spark, data_dir, leak_free))
+        scores = trees.cross_validate(ts.binned(), cands, grid.folds, grid.seed, log=_search_log(spark, data_dir))
         return list(zip(cands, scores))
     return _memo(spark, data_dir, ("grid", leak_free, grid), build)
 
@@ -301,13 +296,11 @@ def sampled_candidates(n_candidates: int = 20, seed: int = 42) -> list[Candidate
     return out
 
 
-def sampled_parameter_search(spark: SparkSession, data_dir: str, n_candidates: int = 20, seed: int = 42,
-                             parallelism: int = 16) -> DataFrame:
+def sampled_parameter_search(spark: SparkSession, data_dir: str, n_candidates: int = 20, seed: int = 42) -> DataFrame:
     """Random search: each sampled setting scored by 5-fold cross-validated MAE."""
     ts = training_set(spark, data_dir)
     cands = sampled_candidates(n_candidates, seed)
-    scores = trees.cross_validate_boosted(ts.train_vectors(), cands, 5, seed, parallelism,
-                                          log=_search_log(spark, data_dir, False))
+    scores = trees.cross_validate(ts.binned(), cands, ts.folds, seed, log=_search_log(spark, data_dir))
     best = min(range(len(cands)), key=lambda i: (scores[i], i))
     rows = [(i + 1, c.num_trees, c.max_depth, c.learning_rate, float(scores[i]), i == best)
             for i, c in enumerate(cands)]
@@ -315,7 +308,7 @@ def sampled_parameter_search(spark: SparkSession, data_dir: str, n_candidates: i
                                        "mean_cv_mae double, is_best boolean")
 
 
-def random_forest_comparison(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
+def random_forest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best boosted trees versus best random forest on the same folds and holdout."""
     ts = training_set(spark, data_dir)
     scored = _grid_scores(spark, data_dir)
@@ -323,13 +316,13 @@ def random_forest_comparison(spark: SparkSession, data_dir: str, parallelism: in
     gbt_cv = next(s for c, s in scored if c == best)
     gbt_model = fitted_boosted(ts, TreeParams(best.num_trees, best.max_depth, best.learning_rate))
     gbt_test = _metrics(test_predictions(ts, gbt_model), ts.train_mean)["mae"]
-    settings = [(t, d) for t in (50, 100, 200) for d in (3, 5, 7)]
-    rf_scores = trees.cross_validate_forest(ts.train_vectors(), settings, 5, 42, parallelism)
-    i = min(range(len(settings)), key=lambda j: (rf_scores[j], settings[j]))
-    rf = trees.random_forest(*settings[i]).fit(ts.train_vectors())
-    rf_test = _metrics(test_predictions(ts, ts.pipeline(rf)), ts.train_mean)["mae"]
+    settings = [Candidate(t, d, 1.0) for t in (50, 100, 200) for d in (3, 5, 7)]
+    forest_cv = trees.cross_validate(ts.binned(), settings, ts.folds, forest=True, log=_search_log(spark, data_dir))
+    cv, trees_, depth = min((s, c.num_trees, c.max_depth) for c, s in zip(settings, forest_cv))
+    forest = _fitted(ts, TreeParams(trees_, depth, 1.0), forest=True)[0]
+    forest_test = _metrics(test_predictions(ts, forest), ts.train_mean)["mae"]
     return spark.createDataFrame([("boosted_trees", float(gbt_cv), float(gbt_test)),
-                                  ("random_forest", float(rf_scores[i]), float(rf_test))],
+                                  ("random_forest", float(cv), float(forest_test))],
                                  "model_family string, mean_cv_mae double, test_mae double")
 
 
@@ -343,7 +336,7 @@ class TrainingReport:
     weekly_error: DataFrame
     monthly_sales: DataFrame
     order_date_range: DataFrame
-    model: PipelineModel
+    model: TreeModel
     manifest: list[str]
     values: dict
 
@@ -351,7 +344,7 @@ class TrainingReport:
 def build_training_report(spark: SparkSession, data_dir: str, leak_free: bool = False,
                           grid: GridSpec = GridSpec()) -> TrainingReport:
     """Tune, fit the winner on the training rows, and build every report table."""
-    ts = training_set(spark, data_dir, leak_free=leak_free)
+    ts = training_set(spark, data_dir, leak_free=leak_free, folds=grid.folds)
     best = _best(_grid_scores(spark, data_dir, leak_free, grid))
     model = fitted_boosted(ts, TreeParams(best.num_trees, best.max_depth, best.learning_rate))
     preds = test_predictions(ts, model)
@@ -364,7 +357,7 @@ def build_training_report(spark: SparkSession, data_dir: str, leak_free: bool =
     return TrainingReport(
         metrics=metrics,
         worst_predictions=evaluation.worst_predictions(errors),
-        top_features=rank_importances(importance_table(spark, ts.manifest, model)),
+        top_features=rank_importances(importance_table(spark, model)),
         weekly_error=evaluation.weekly_error(errors),
         monthly_sales=evaluation.monthly_totals(lines),
         order_date_range=profiling.order_date_range(lines),
@@ -408,32 +401,29 @@ def retrain(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) ->
 
 
 def refit_full(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) -> DataFrame:
-    """Refit the winning setting on every labelled line and save it as a new version."""
-    ts = training_set(spark, data_dir)
+    """Refit the winning setting on every labelled line and save it as a new version.
+
+    The version isn't promoted: it saw the test rows, so nothing could judge it.
+    """
+    ts = training_set(spark, data_dir, folds=grid.folds)
     best = _best(_grid_scores(spark, data_dir, grid=grid))
-    means = _column_means(ts.frame, ts.manifest)
-    data = ts.vectors(ts.frame, means).checkpoint(eager=True)
-    tree_model = trees.boosted_trees(TreeParams(best.num_trees, best.max_depth, best.learning_rate)).fit(data)
-    model = ts.pipeline(tree_model, means)
-    train_mae = trees.mae(tree_model, data)
-    model_store(spark, data_dir).save(model, ts.manifest, promote=True, saw_test=True)
+    rows = model_rows(ts.frame, ts.manifest).withColumn("part", F.lit(0))
+    data = trees.bin_rows(rows, ts.manifest, _column_means(ts.frame, ts.manifest))
+    model = trees.fit(data, TreeParams(best.num_trees, best.max_depth, best.learning_rate), [0])[0]
+    train_mae = model.transform(ts.frame).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    model_store(spark, data_dir).save(model, ts.manifest, promote=False)
     return spark.createDataFrame(
         [(ts.n_train + ts.n_test, best.num_trees, best.max_depth, best.learning_rate, float(train_mae))],
         "n_rows bigint, num_trees int, max_depth int, learning_rate double, train_mae double")
 
 
 def model_quality_gate(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
-    """Promote a newly trained model only if its holdout MAE is no worse than that of the one in use.
-
-    A version that was trained on the test rows too can't be judged by them, so
-    the new model is compared with the newest one that wasn't.
-    """
+    """Promote a newly trained model only if its holdout MAE is no worse than that of the one in use."""
     ts = training_set(spark, data_dir)
     store = model_store(spark, data_dir)
-    current = store.comparable_version()
     current_mae = None
-    if current is not None:
-        loaded = store.load(current)
+    if store.current_version() is not None:
+        loaded = store.load()
         scored = loaded.model.transform(align_columns(ts.test.select("row_id", "label", *ts.manifest),
                                                       loaded.manifest, ("row_id", "label")))
         current_mae = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
@@ -445,3 +435,32 @@ def model_quality_gate(spark: SparkSession, data_dir: str, params: TreeParams =
         store.promote(version)
     return spark.createDataFrame([(current_mae, float(new_mae), promoted)],
                                  "current_mae double, new_mae double, promoted boolean")
+
+
+# ---------------------------------------------------------------- trees that handle missing values themselves
+
+def missing_aware_model(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> TreeModel:
+    """Boosted trees over all labelled lines; each split learns which side missing features go to."""
+    def build():
+        lines = order_lines(spark, data_dir)
+        manifest = mi.feature_manifest(lines.schema)
+        rows = mi.model_input_table(feat.feature_table(lines), manifest).withColumn("part", F.lit(0))
+        return trees.fit(trees.bin_rows(rows, manifest, None), params, [0])[0]
+    return _memo(spark, data_dir, ("missing aware", params), build)
+
+
+def missing_aware_trees(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+    """The nodes of boosted trees that learn where missing features go and shrink their leaf values.
+
+    A prediction is the mean label plus one leaf_value of each tree. An inner node
+    sends values below its threshold to the left, and missing ones if missing_left.
+    """
+    nodes = missing_aware_model(spark, data_dir, params)
+    names = F.array(*[F.lit(n) for n in nodes.names])
+    inner = F.col("feature") >= 0
+    def of_inner(column: str) -> Column:
+        return F.when(inner, F.col(column)).alias(column)
+    return nodes.node_table(spark).where("tree >= 0").select(
+        "tree", "node", "n_rows", F.when(inner, F.get(names, F.col("feature"))).alias("feature_name"),
+        of_inner("threshold"), of_inner("missing_left"), of_inner("left_node"), of_inner("right_node"),
+        F.when(~inner, F.col("leaf_value")).alias("leaf_value"))

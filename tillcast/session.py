@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,3 +69,12 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def _strip_file(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors this package, once per application, as ``spark-submit --py-files`` would."""
+    context = spark.sparkContext
+    if not any(f.endswith("/tillcast.zip") for f in context.listFiles):
+        home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tillcast-"), "tillcast")
+        context.addPyFile(shutil.make_archive(archive, "zip", home, "tillcast"))

@@ -6,6 +6,7 @@ the files, so a changed export fails loudly instead of shifting features.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,9 +113,13 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
 
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
     """Changes when a file of the table is added, removed or rewritten."""
-    files = spark.read.parquet(table_path(data_dir, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
