@@ -15,7 +15,8 @@ JOBS = {
         "schema_report", "table_shape", "null_counts", "data_profile", "order_date_range", "parse_order_dates",
         "calendar_features", "holiday_flags", "prediction_errors", "holdout_metrics", "worst_predictions",
         "weekly_error", "error_degradation_alert", "monthly_sales")},
-    **{n: getattr(preparation, n) for n in ("feature_manifest", "holdout_split", "cv_folds", "chronological_split")},
+    **{n: getattr(preparation, n) for n in ("feature_manifest", "holdout_split", "cv_folds", "chronological_split",
+                                                "clean_order_lines")},
 }
 
 

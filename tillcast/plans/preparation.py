@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators import cleaning
 from tillcast.operators import features as feat
 from tillcast.operators import model_input as mi
+from tillcast.operators import next_order
 from tillcast.operators import splits
 from tillcast.sources.csv_exports import parse_export_lines
 from tillcast.sources.tables import csv_exports, order_lines
@@ -70,3 +72,13 @@ def leak_free_feature_table(spark: SparkSession, data_dir: str, spec: SalesSpec
 def parse_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines as typed order rows, with broken lines marked by reason."""
     return parse_export_lines(csv_exports(spark, data_dir))
+
+
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line once, with dates read and one spelling for each customer."""
+    return cleaning.clean_order_lines(order_lines(spark, data_dir))
+
+
+def next_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a caller must send to have each customer's next order line scored."""
+    return next_order.next_order_features(order_lines(spark, data_dir))
