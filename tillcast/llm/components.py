@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.common import settled
+from tillcast.operators.sizing import DEFAULT_MAX_ROWS
 
 
-def _hang(edges: DataFrame, upward: bool) -> DataFrame:
-    """Hang each node's neighbours on the smallest of them: the larger neighbours, or else the smaller ones."""
+def _hang(edges: DataFrame, upward: bool, few: bool) -> DataFrame:
+    """Hang each node's neighbours on the smallest of them: the larger neighbours, or else the smaller ones.
+
+    While edges are few, the smallest neighbours are sent to them, so that those of a hub needn't meet in one task.
+    """
     pairs = edges.union(edges.select("b", "a")).toDF("a", "b") if upward else edges
     least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    least = F.broadcast(least) if few else least
     joined = pairs.join(least, "a")
     if upward:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -33,4 +38,5 @@ def components(edges: DataFrame) -> DataFrame:
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
-        edges = settled(_hang(_hang(edges, True), False))
+        few = now[0] <= DEFAULT_MAX_ROWS
+        edges = settled(_hang(_hang(edges, True, few), False, few))
