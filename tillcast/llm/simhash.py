@@ -39,8 +39,10 @@ from pyspark.sql import functions as F
 from tillcast.llm.common import map_arrow, read_documents, settled, ship_package
 from tillcast.llm.components import components
 
-CELL = 4096
-BLOCK = 16384
+# Parting cells further saves few comparisons, but copies every fingerprint near a cut.
+CELL = 32768
+BLOCK = 65536
+PAIRS_AT_ONCE = 1 << 21
 SAMPLE = 1 << 16
 PIVOTS_TRIED = 12
 MANY_COPIES = 10_000
@@ -142,8 +144,9 @@ def cell_links(prints: np.ndarray, group: np.ndarray, radius: int) -> np.ndarray
     prints, group, distance = prints[order], group[order], distance[order]
     root = np.arange(len(prints))
     one_group = (group == group[0]).all()
-    for start in range(0, len(prints), 256):
-        stop = min(start + 256, len(prints))
+    step = max(1, PAIRS_AT_ONCE // len(prints))
+    for start in range(0, len(prints), step):
+        stop = min(start + step, len(prints))
         end = np.searchsorted(distance, distance[stop - 1] + radius, "right")
         near = np.bitwise_count(prints[start:stop, None] ^ prints[None, start:end]) <= radius
         if not one_group:
