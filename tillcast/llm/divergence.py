@@ -30,7 +30,7 @@ from tillcast.llm.words import text_slices, words_of
 from tillcast.operators.sizing import broadcast_if_small
 
 SCALE = 1_000_000_000
-CELLS_AT_ONCE = 1 << 22
+CELLS_AT_ONCE = 1 << 18
 GROUP = ["lang", "source"]
 
 
@@ -64,30 +64,31 @@ def spaced_terms(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(letters))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """lang, source, term, its occurrences n there and the number of documents with it."""
-    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*GROUP, "text")])
+def term_counts(docs: DataFrame, by: list[str]) -> DataFrame:
+    """Partial counts: columns ``by``, term, its occurrences n there and the number of documents with it."""
+    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*by, "text")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
             words = words_of(spaced_terms(texts))
-            groups = pa.StructArray.from_arrays([batch.column(c) for c in GROUP], names=GROUP)
-            of, number = np.unique(np.array([f"{g['lang']}\x00{g['source']}" for g in groups.to_pylist()], object), return_inverse=True)
-            first = np.unique(number, return_index=True)[1]
+            number = np.zeros(len(texts), np.int64)
+            for c in by:
+                coded = batch.column(c).dictionary_encode()
+                number = number * len(coded.dictionary) + coded.indices.to_numpy()
+            _, first, number = np.unique(number, return_index=True, return_inverse=True)
             many = len(words.distinct) + 1
             pairs, uses = np.unique(words.row * many + words.code, return_counts=True)
             row, code = np.divmod(pairs, many)
             cells, which = np.unique(number[row] * many + code, return_inverse=True)
             group, code = np.divmod(cells, many)
-            named = groups.take(pa.array(first[group]))
             yield pa.RecordBatch.from_arrays(
-                [*named.flatten(), words.distinct.take(pa.array(code)).cast(pa.string()),
+                [*[batch.column(c).take(pa.array(first[group])) for c in by],
+                 words.distinct.take(pa.array(code)).cast(pa.string()),
                  pa.array(np.bincount(which, uses, len(cells)).astype(np.int64)),
                  pa.array(np.bincount(which, minlength=len(cells)).astype(np.int64))],
-                names=[*GROUP, "term", "n", "docs"])
+                names=[*by, "term", "n", "docs"])
 
-    counted = map_arrow(rows, count, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return map_arrow(rows, count, f"{', '.join(f'{c} string' for c in by)}, term string, n long, docs long")
 
 
 def _share(count: Column, total: Column, kept: Column, added: int) -> Column:
@@ -158,10 +159,11 @@ def _pairs(terms: DataFrame, sizes: DataFrame, how: Terms) -> DataFrame:
 
 def source_divergence(docs: DataFrame, how: Terms = Terms()) -> DataFrame:
     """For each source of a language: the other sources by how much they differ, and its most excessive terms."""
-    counts = settled(term_counts(docs))
-    lang_terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= how.least_docs).drop("docs")
-    terms = settled(counts.drop("docs").join(lang_terms, ["lang", "term"]))
+    # Most terms are rare, so they are found first and never counted by source.
+    lang_terms = settled(term_counts(docs, ["lang"]).groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= how.least_docs).drop("docs"))
+    terms = settled(term_counts(docs, GROUP).join(broadcast_if_small(lang_terms), ["lang", "term"])
+                    .groupBy(*GROUP, "term", "lang_n").agg(F.sum("n").alias("n")))
     totals = terms.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     langs = lang_terms.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_total"))
     groups = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP]).distinct()
