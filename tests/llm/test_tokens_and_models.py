@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillcast.llm import extraction, packing, quality, rangecoder, token_files, topk, toxicity
+from tillcast.llm.words import WordTokens, word_hashes
 
 TEXTS = [None, "", "It's a TEST, isn't it? é É.\x1cx\x85y", "<|endoftext|> <|ENDOFTEXT|> a.b, c.. d., 12,5", "word " * 5000,
-         "same", "same", "日本語。 ΑΣ"]
+         "same", "same", "日本語。 ΑΣ", "İKİ, üç BİRİNCİ. Sonra é, b.\n,", ". , a.", "a,", "b" * 200 + ", " + "c" * 64 + ". " + "c" * 65]
 
 
 @pytest.fixture
@@ -180,3 +181,19 @@ def test_page_text_in_a_wrapper_named_like_an_aside(wrapper):
 def test_page_text_without_comments_longer_than_it():
     html = f"<body><div><p>A short article.</p></div><div id=comments><p>{'I think so too. ' * 50}</p></div></body>"
     assert extraction.main_text(html) == "A short article."
+
+
+def test_word_hashes_tell_words_apart():
+    words = ["", "a", "b", "a" * 8, "a" * 9, "a" * 64, "a" * 65, "a" * 66, "é", "\x00", "\x00\x00", "abcdefgh", "abcdefghabcdefgh"]
+    found = word_hashes(pa.array(["x", *words, *words])[1:])
+    assert len(set(found.tolist())) == len(words)
+    assert (found[:len(words)] == found[len(words):]).all()
+
+
+def test_forgotten_words_are_learnt_again(monkeypatch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens, plain = WordTokens(tokenizer), Tokenizer.from_file(tokenizer)
+    monkeypatch.setattr(tokens, "KEPT", 3)
+    for text in ("one two three four five.", "one six", "five, six. six six"):
+        ids, starts = tokens.ids(pa.array([text, ""], pa.large_string()))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and starts.tolist() == [0, len(ids), len(ids)]

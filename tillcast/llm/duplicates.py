@@ -34,7 +34,6 @@ from math import ceil, exp, log, sqrt
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -43,7 +42,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.common import map_arrow, read_documents, settled, ship_package
 from tillcast.llm.components import components
-from tillcast.llm.words import starts_of, text_slices, words_of
+from tillcast.llm.words import mix, starts_of, text_slices, word_hashes, words_of
 from tillcast.operators.sizing import broadcast_if_small
 from tillcast.session import new_run_dir
 
@@ -59,22 +58,16 @@ class Likeness(NamedTuple):
     whole: int = 10
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
-    return x ^ (x >> np.uint64(33))
-
-
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's different word n-grams, one text after the other, and where each text's begin."""
     words = words_of(pc.ascii_lower(texts))
-    known = pd.util.hash_array(np.array(words.distinct.to_pylist(), dtype=object), categorize=False)
+    known = word_hashes(words.distinct)
     hashes = known[words.code] if len(words.code) else np.zeros(0, np.uint64)
     starts = starts_of(words.row, len(texts))
     last = max(0, len(hashes) - n + 1)
     grams = np.full(last, n, np.uint64)
     for i in range(n):
-        grams = _mix(grams + hashes[i:i + last])
+        grams = mix(grams + hashes[i:i + last])
     sets = []
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
         if b - a >= n:
@@ -82,7 +75,7 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         elif b > a:
             one = np.full(1, b - a, np.uint64)
             for i in range(a, b):
-                one = _mix(one + hashes[i:i + 1])
+                one = mix(one + hashes[i:i + 1])
             sets.append(one)
         else:
             sets.append(np.zeros(0, np.uint64))
@@ -121,11 +114,11 @@ def block_signatures(grams: np.ndarray, number: int, like: Likeness) -> np.ndarr
     ranked = block[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     filled = ranked[first]
-    sums = np.add.reduceat(_mix(grams[order]), first)
+    sums = np.add.reduceat(mix(grams[order]), first)
     if len(filled) <= s.differ:
         missing = np.setdiff1d(np.arange(s.blocks, dtype=np.uint64), filled)
         filled, sums = np.concatenate([filled, missing]), np.concatenate([sums, np.zeros(len(missing), np.uint64)])
-    return _mix(sums + _mix(filled + np.uint64((number + 1) << 40)))
+    return mix(sums + mix(filled + np.uint64((number + 1) << 40)))
 
 
 def _schemes_of(size: int, like: Likeness) -> list[int]:
@@ -199,7 +192,7 @@ def set_table(docs: DataFrame, like: Likeness) -> DataFrame:
             near = batch.column("near").to_pylist()
             for k, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
                 mine = grams[a:b]
-                keys[0, k], keys[1, k] = _mix(mine).sum(), _mix(mine ^ np.uint64(0x5555555555555555)).sum()
+                keys[0, k], keys[1, k] = mix(mine).sum(), mix(mine ^ np.uint64(0x5555555555555555)).sum()
                 key = (keys[0, k], keys[1, k])
                 if near[k] and key not in seen:
                     seen.add(key)

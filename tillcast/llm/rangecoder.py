@@ -18,12 +18,12 @@ from zlib import compress, crc32, decompress
 import numpy as np
 
 BLOCK_IDS = 1024
-SLOTS = 10
+SLOTS = 8
 FLAG_BITS = 12
 ID_BITS = 20
 U = np.uint64
 LEAST = U(1 << 32)
-MAGIC = b"IDS2"
+MAGIC = b"IDS3"
 
 
 class Predictor:

@@ -6,6 +6,7 @@ weighing) is done once for each different word of a slice of rows.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 4 << 20
 
@@ -27,6 +29,14 @@ class Words(NamedTuple):
     row: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker lives on after its task, and would hold on to what its largest slice took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batches in slices of about ``SLICE_BYTES`` of text, with the text column; null texts are empty."""
     for batch in batches:
@@ -38,8 +48,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[
             stop = max(start + 1, int(np.searchsorted(ends, past + SLICE_BYTES, "right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
-    # A worker lives on after its task, and would hold on to the memory that its largest slice took.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -71,15 +80,59 @@ def gather(values: np.ndarray, starts: np.ndarray, code: np.ndarray) -> tuple[np
     return values[np.arange(total) + shift], lengths
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit numbers over all bits."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
+    return x ^ (x >> np.uint64(33))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, taken eight bytes at a time from the column's own memory."""
+    words = words.cast(pa.large_string())
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.append(np.frombuffer(words.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    start, left = ends[:-1].copy(), np.diff(ends)
+    out = left.astype(np.uint64)
+    live = np.flatnonzero((left > 0) & (left <= 64))
+    while len(live):
+        part = eight[start[live]] & (np.uint64(2 ** 64 - 1) >> (8 * np.maximum(8 - left[live], 0)).astype(np.uint64))
+        out[live] = mix(out[live] + part)
+        start[live] += 8
+        left[live] -= 8
+        live = live[left[live] > 0]
+    for k in np.flatnonzero(left > 64).tolist():
+        out[k] = xxhash.xxh64_intdigest(data[ends[k]:ends[k + 1]])
+    return out
+
+
+def stops_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each full stop or comma that ends a word after a letter from a to z."""
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    at = np.flatnonzero((data == 46) | (data == 44))
+    after = np.append(data, np.uint8(32))[at + 1]
+    closes = (after == 32) | ((after > 8) & (after < 14)) | np.isin(at + 1, ends)
+    before = data[at - 1]
+    at = at[closes & (before > 96) & (before < 123) & ~np.isin(at, ends)]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends + np.searchsorted(at, ends)),
+                                            pa.py_buffer(np.insert(data, at, np.uint8(32))))
+
+
 class WordTokens:
     """Token ids of whole texts, tokenising each different word once.
 
     For tokenizers that ignore case and split texts at white space and drop
     it, so that a word has the same ids wherever it stands, as has a full stop
-    or comma behind it. The words met last are kept, at most ``KEPT``.
+    or comma behind it. Words are known by 64-bit hashes, so each takes about 30
+    bytes. Beyond ``KEPT`` of them, all are forgotten.
     """
 
-    KEPT = 600_000
+    KEPT = 3_000_000
+    JOINED = 1000
+    PLAIN = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -92,39 +145,50 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.values = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: pa.Array, hashes: np.ndarray) -> None:
         """Tokenise new words: plain ones many at a time, as each ends with the only token that closes a word.
 
         Plain words are of Latin letters that stay letters in lower case, so nothing splits them.
         """
-        plain, other = [], []
-        for w in words:
-            latin = w.isalpha() and (w.isascii() or (max(w) < "\u0250" and w.lower().isalpha()))
-            (plain if latin else other).append(w)
-        joined = [" ".join(plain[i:i + 1000]) for i in range(0, len(plain), 1000)]
+        latin = pc.match_substring_regex(new, self.PLAIN)
+        is_plain = latin.to_numpy(zero_copy_only=False)
+        plain, other = new.filter(latin), new.filter(pc.invert(latin)).to_pylist()
+        parts = np.minimum(np.arange(0, len(plain) + self.JOINED, self.JOINED), len(plain)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(parts), plain), pa.scalar(" ", plain.type)).to_pylist()
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(joined + other, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(coded), np.uint32)
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         first = int(lengths[:len(joined)].sum())
         ends = np.concatenate([np.flatnonzero(self.closes[ids[:first]]) + 1, first + np.cumsum(lengths[len(joined):])])
-        self.place.update(zip(plain + other, range(len(self.place), len(self.place) + len(words))))
+        place = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new), dtype=np.int32)
+        hashes = np.concatenate([hashes[is_plain], hashes[~is_plain]])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes, self.place = np.insert(self.hashes, at, hashes[order]), np.insert(self.place, at, place[order])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.values = np.concatenate([self.values, ids])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's begin (and the last one's end)."""
         plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-        words = words_of(pc.replace_substring_regex(plain, r"(\pL)([.,])(\s|$)", r"\1 \2\3"))
-        distinct = words.distinct.to_pylist()
-        if len(self.place) > self.KEPT:
+        words = words_of(stops_apart(plain))
+        hashes = word_hashes(words.distinct)
+        if len(self.hashes) > self.KEPT:
             self._forget()
-        self._learn([w for w in distinct if w not in self.place])
-        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
-        ids, lengths = gather(self.values, self.starts, place[words.code])
+        # Sorted lookups stay in the processor's cache.
+        order = np.argsort(hashes)
+        at = np.empty_like(order)
+        at[order] = np.searchsorted(self.hashes, hashes[order])
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if new.any():
+            self._learn(words.distinct.filter(pa.array(new)), hashes[new])
+            at[order] = np.searchsorted(self.hashes, hashes[order])
+        ids, lengths = gather(self.values, self.starts, self.place[at][words.code])
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         return ids, ends[starts_of(words.row, len(texts))]
 
