@@ -31,7 +31,9 @@ MOST_LABELLED = 20_000
 ENTRIES = 1 << 20
 BITS = 20
 SIZES = (3, 4, 5)
-SURE = 3.5
+SURE = 2.5
+# Each byte of text has several n-grams of eight bytes, so slices are small.
+SLICE = 1 << 20
 THRESHOLD = 0.7
 
 
@@ -89,7 +91,7 @@ def text_grams(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros((2, 1 << BITS), np.int64)
-    for batch, texts in text_slices(batches, "text"):
+    for batch, texts in text_slices(batches, "text", SLICE):
         row, gram = text_grams(texts)
         toxic = batch.column("label").to_numpy()[row] == 1
         seen[1] += np.bincount(gram[toxic], minlength=1 << BITS)
@@ -143,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
     features, ratio = ratios.column("gram").to_numpy(), ratios.column("ratio").to_numpy()
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, part in text_slices(batches, "text"):
+        for batch, part in text_slices(batches, "text", SLICE):
             row, place = text_grams(part, features)
             lists = np.split(place.astype(np.int32), np.searchsorted(row, np.arange(1, len(part))))
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(lists, pa.list_(pa.int32()))],
@@ -160,7 +162,7 @@ def toxicity(docs: DataFrame, model: Model) -> Column:
     """Score from 0 to 1 of the text column."""
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for _, part in text_slices([pa.record_batch([texts], ["text"])], "text"):
+        for _, part in text_slices([pa.record_batch([texts], ["text"])], "text", SLICE):
             row, place = text_grams(part, model.features)
             total = np.bincount(row, model.weights[place], len(part)) + model.constant
             with np.errstate(over="ignore"):

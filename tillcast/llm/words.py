@@ -37,15 +37,16 @@ def release_memory() -> None:
         trim(0)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The batches in slices of about ``SLICE_BYTES`` of text, with the text column; null texts are empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
+                ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The batches in slices of about ``size`` bytes of text, with the text column; null texts are empty."""
     for batch in batches:
         texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(texts):
             past = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, past + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, past + size, "right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
     release_memory()
