@@ -5,15 +5,18 @@ in links. For every element, characters per tag are weighed by how the shares of
 links compare with those of the whole page. An element's score is the sum of its
 children's densities, and the element with the largest score holds the article.
 All of the article or main element around it belongs to it, headings and short
-paragraphs included. Outside that, elements that are no less dense than the
-thinnest one on the way from the body to it do, as when an article is in several parts.
-Menus, forms, adverts and the like inside are left out by their names, unless
-they hold most of the page's text outside links, as a form around a whole page does.
-Comments are left out however long they are.
+paragraphs included, and so do the articles beside it. Outside that, elements that
+are no less dense than the thinnest one on the way from the body to it do, as when
+an article is in several parts.
+Menus, forms, adverts, notices and the like are left out by their names, however
+long they are. Only one that is wrapped around the article itself stays, as a form
+around a whole page does: it has all of the page's articles or main headings, and
+most of its text outside links. Comments never stay.
 
 Cases: null or empty pages, and pages without text, give an empty text; unclosed
-and crossed tags are closed where a browser would; text outside any tag counts
-as the body's; character references are decoded; every page is read to its end.
+and crossed tags are closed where a browser would; a tag that the page's end cuts
+off is no text; text outside any tag counts as the body's; character references are
+decoded; every page is read to its end, in time that grows with its length alone.
 """
 
 from __future__ import annotations
@@ -28,12 +31,14 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.common import ship_package
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes count only right after an equals sign. One that is never closed is a character like any other.
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:-->|\Z))|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+                    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)", re.S)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup "
-                   "time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data dfn em embed font i img input kbd label mark q s samp small span "
+                   "strong sub sup time tt u var wbr".split())
+ITEMS = frozenset("li dt dd".split())
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
 # Names in an element's class, id or role that mark it as no part of the article. Only whole names count:
 # "related-posts" does, "no-sidebar" and "has-comments" tell of the page's layout.
@@ -50,31 +55,59 @@ NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
+# Names of an element that is an article, so that a header in it holds the article's title.
+ARTICLE_NAMES = re.compile(r"(?<!\S)(?:(?:blog|news)[_-]?)?(?:article|entry|hentry|post|story)(?:[_-]\d+)?(?!\S)", re.I)
+# What an article is known by, the surest first.
+LANDMARKS = (frozenset(("article", "main")), frozenset(("h1",)), frozenset(("h2",)), frozenset(("p",)))
+
+
 class Element:
     """An element with its text and child elements in order, and counts over all below it."""
 
-    __slots__ = ("aside", "chars", "comments", "content", "density", "link_chars", "link_tags", "name", "parent", "tags")
+    __slots__ = ("aside", "block", "chars", "content", "density", "landmarks", "link_chars", "link_tags", "name", "parent",
+                 "tags", "titled")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool, comments: bool = False):
-        self.name, self.parent, self.aside, self.comments = name, parent, aside, comments
+    def __init__(self, name: str, parent: Element | None, aside: str = "", titled: bool = False):
+        self.name, self.parent, self.aside, self.titled = name, parent, aside, titled
+        self.block: Element = parent.block if parent is not None and name in INLINE else self
         self.content: list[str | Element] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = self.landmarks = 0
         self.density = 0.0
 
 
-def _is_aside(name: str, attributes: str, inside: Element) -> tuple[bool, bool]:
-    """Whether an element is an aside, and whether it holds comments."""
-    by_tag = name in ASIDE or (name == "header" and inside.name in ("body", "html", "div"))
-    if not attributes or name in ("body", "html", "article", "main"):
-        return by_tag, False
-    named = ASIDE_NAMES.search(" ".join("".join(groups) for groups in NAMING.findall(attributes)))
-    return bool(by_tag or named or HIDDEN.search(attributes)), bool(named and COMMENT_NAMES.search(named.group()))
+def _names(attributes: str) -> str:
+    return " ".join("".join(groups) for groups in NAMING.findall(attributes))
+
+
+def _aside(name: str, attributes: str, names: str, inside: Element) -> str:
+    """Why an element is an aside: by its tag, as a form, as the header of something, by its names, or as comments."""
+    named = None
+    if attributes and name not in ("body", "html", "article", "main"):
+        named = ASIDE_NAMES.search(names)
+        if named and COMMENT_NAMES.search(named.group()):
+            return "comments"
+    if name in ASIDE:
+        return "form" if name == "form" else "tag"
+    if named or (attributes and name not in ("body", "html", "article", "main") and HIDDEN.search(attributes)):
+        return "named"
+    return "header" if name == "header" and inside.name in ("body", "html", "div") else ""
 
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, the root first."""
-    root = here = Element("html", None, False)
+    root = here = Element("html", None)
     elements, at, end = [root], 0, len(html)
+    unclosed: set[str] = set()
+    open_: dict[str, int] = {}
+
+    def close(last: Element) -> Element:
+        """Close all open elements up to this one."""
+        part = here
+        while part is not last.parent:
+            open_[part.name] -= 1
+            part = part.parent
+        return part
+
     while at < end:
         found = MARKUP.search(html, at)
         text = html[at:found.start() if found else end]
@@ -88,36 +121,53 @@ def parse(html: str) -> list[Element]:
             continue
         name = name.lower()
         if closing:
-            above = here
-            while above is not None and above.name != name:
-                above = above.parent
-            if above is not None and above is not root:
-                here = above.parent
-        elif name in RAW:
-            stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = stop.end() if stop else (html.find("<", at) if name != "script" else end)
-            at = end if at < 0 else at
-        elif name in ("html", "head"):
-            continue
-        else:
-            if name not in INLINE and name != "br":
+            if open_.get(name):
                 above = here
-                while above is not None and above.name in INLINE:
+                while above.name != name:
                     above = above.parent
-                if above is not None and above.name in ("p", "li", "dt", "dd") and (above.name == "p" or above.name == name):
-                    here = above.parent
-            element = Element(name, here, *_is_aside(name, attributes, here))
+                here = close(above)
+        elif name in RAW:
+            stop = None if name in unclosed else re.compile(rf"</{name}(?:\s[^>]*)?>", re.I).search(html, at)
+            if stop:
+                at = stop.end()
+            else:
+                unclosed.add(name)
+                at = html.find("<", at) if name != "script" else end
+                at = end if at < 0 else at
+        elif name not in ("html", "head"):
+            if name not in INLINE and name not in VOID or name == "hr":
+                while here.block.name == "p" or (name in ITEMS and here.block.name in ITEMS):
+                    here = close(here.block)
+            names = _names(attributes) if attributes else ""
+            element = Element(name, here, _aside(name, attributes, names, here), bool(ARTICLE_NAMES.search(names)))
             here.content.append(element)
             elements.append(element)
-            if name not in VOID and not attributes.endswith("/"):
+            if name not in VOID and attributes != "/" and not attributes.endswith((" /", '"/', "'/")):
                 here = element
+                open_[name] = open_.get(name, 0) + 1
     return elements
 
 
+def _wraps_article(x: Element, body: Element, level: int) -> bool:
+    """Whether an aside by name or a form has the page's article in it."""
+    return (x.aside == "form" or (x.aside == "named" and level < 2)) and (
+        0 < body.landmarks == x.landmarks and 2 * (x.chars - x.link_chars) > body.chars - body.link_chars)
+
+
+def _heads_article(x: Element) -> bool:
+    """Whether a header stands in an article's own element, above its paragraphs, and not over a whole page."""
+    inside = x.parent
+    return x.aside == "header" and inside.name == "div" and (
+        inside.titled or any(isinstance(c, Element) and c.name == "p" for c in inside.content[:200]))
+
+
 def measure(elements: list[Element]) -> None:
     """Count characters and tags below each element, then set its composite density and whether it's an aside after all."""
+    present = {x.name for x in elements}
+    level = next((k for k, names in enumerate(LANDMARKS) if names & present), 0)
     for x in reversed(elements):
         x.chars += sum(len(" ".join(t.split())) for t in x.content if isinstance(t, str))
+        x.landmarks += x.name in LANDMARKS[level]
         if x.name == "a":
             x.link_chars, x.link_tags = x.chars, x.tags + 1
         if x.parent is not None:
@@ -125,11 +175,12 @@ def measure(elements: list[Element]) -> None:
             x.parent.tags += x.tags + 1
             x.parent.link_chars += x.link_chars
             x.parent.link_tags += x.link_tags
+            x.parent.landmarks += x.landmarks
     body = elements[0]
     links = body.link_chars / max(1, body.chars)
     for x in elements:
-        if x.aside and not x.comments and 2 * (x.chars - x.link_chars) > body.chars - body.link_chars:
-            x.aside = False
+        if x.aside and (_wraps_article(x, body, level) or _heads_article(x)):
+            x.aside = ""
         if x.chars:
             plain = max(1, x.chars - x.link_chars)
             base = log(x.chars / plain * x.link_chars + links * x.chars + e)
@@ -155,9 +206,12 @@ def article(elements: list[Element]) -> list[Element]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     least = min(x.density for x in path)
-    around = next((k for k, x in enumerate(path) if x.name in ("article", "main")), 0)
+    around = next((k for k, x in enumerate(path) if x.name in ("article", "main")),
+                  next((k for k, x in enumerate(path) if x.titled and x.name == "div"), 0))
     best, path = path[around], path[around:]
-    beside = [c for x in path[1:] for c in _blocks(x) if c not in path and c.density >= least and c.chars > 0]
+    on_path = set(map(id, path))
+    beside = [c for x in path[1:] for c in _blocks(x) if id(c) not in on_path and c.chars > 0 and (
+        c.density >= least or (c.name == best.name == "article" and x is best.parent and 2 * c.link_chars < c.chars))]
     chosen = {id(best), *map(id, beside)}
     return [x for x in elements if id(x) in chosen]
 
