@@ -1,11 +1,15 @@
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import brute_requests as br
 from tillcast.operators import requests as rq
+from tillcast.operators.drift import request_drift as request_drift_of, training_profile
 from tillcast.operators.model_input import feature_manifest
+from tillcast.plans.preparation import model_input_table
+from tillcast.plans.requests import request_drift
 
 MANIFEST = ["a", "b", "c"]
 
@@ -18,7 +22,7 @@ def _parse(spark, payloads):
 def test_payload_fixture(spark):
     # Made-up request bodies covering each accepted and rejected shape.
     payloads = ['{"c":3,"a":1,"b":2}', '{"a":1,"z":9}', '[{"a":1},{"b":2}]', '{"a":null}', '{"a":"1.5"}',
-                '{"a":true}', '{"features":[1,101,1,1,200]}', '{"a":"x"}', '{bad', '5', '[[1,2]]', '[]',
+                '{"a":true}', '{"features":[4,3,250,7]}', '{"a":"x"}', '{bad', '5', '[[1,2]]', '[]',
                 None, '   ', '{"a":{"v":3}}', '{"z":{"v":3}}', '{"a":1,"a":2}']
     parsed = _parse(spark, payloads)
     reasons = {r.request_id: r.reason for r in rq.request_validation(parsed).collect()}
@@ -67,3 +71,30 @@ def test_request_log_matches_brute_force(spark, tiny_dir, odd_dir, folder):
         assert all(br.close(a, b) for a, b in zip(aligned[k], v)), k
     records = rq.request_records(parsed).collect()
     assert all(list(r["keys"]) == sorted(set(r["keys"])) and r.n_keys == len(r["keys"]) for r in records)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_request_drift_matches_brute_force(spark, tiny_dir, odd_dir, folder):
+    data = tiny_dir if folder == "tiny" else odd_dir
+    manifest = feature_manifest(spark.read.parquet(os.path.join(data, "order_lines.parquet")).schema)
+    log = pd.read_parquet(os.path.join(data, "request_log.parquet")).drop_duplicates("request_id")
+    records = [values for payload in log.payload for reason, found in [br.validate(payload, manifest)] if reason is None
+               for values in br.align(found, manifest)]
+    sent = np.array(records, float).astype("float32").astype(float)
+    trained = np.array([r.features for r in model_input_table(spark, data).collect()], float)
+    rows = request_drift(spark, data).orderBy("position").collect()
+    assert [r.feature_name for r in rows] == manifest and [r.position for r in rows] == list(range(1, 28))
+    for r, values, known in zip(rows, sent.T, trained.T):
+        n_null = int(np.isnan(values).sum())
+        values, known = values[~np.isnan(values)], known[~np.isnan(known)]
+        assert (r.n_request, r.n_request_null, r.n_training) == (len(values), n_null, len(known))
+        assert r.request_mean == pytest.approx(values.mean(), rel=1e-9)
+        assert r.training_mean == pytest.approx(known.mean(), rel=1e-9)
+        assert r.share_outside == pytest.approx(((values < known.min()) | (values > known.max())).mean())
+
+
+def test_drift_without_requests_or_training_rows(spark):
+    aligned = spark.createDataFrame([([1.0, None],)], "values array<double>")
+    nothing = spark.createDataFrame([], "features array<float>")
+    rows = request_drift_of(aligned, training_profile(nothing), ["a", "b"]).orderBy("position").collect()
+    assert [tuple(r)[2:] for r in rows] == [(1, 0, 0, 1.0, None, None), (0, 1, 0, None, None, None)]

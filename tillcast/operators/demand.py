@@ -8,8 +8,9 @@ product's level is its mean demand over the last months, seasons taken out.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVEL_MONTHS = 12
@@ -25,28 +26,32 @@ def monthly_units(lines: DataFrame) -> DataFrame:
 def _seasons(totals: DataFrame) -> DataFrame:
     """calendar month, and how its units compare with the mean month of the year around it (1: equal).
 
-    ``totals`` has one row a month. Months that never occurred count as average.
+    ``totals`` has one row a month, for each month ``until`` which orders are known.
+    Months that never occurred count as average.
     """
-    year = Window.orderBy("month").rowsBetween(-5, 6)
+    year = Window.partitionBy("until").orderBy("month").rowsBetween(-5, 6)
     level = F.avg("units").over(year)
     ratio = F.when((F.count("units").over(year) >= 7) & (level > 0), F.greatest(F.col("units") / level, F.lit(0.05)))
-    return totals.select(F.month("month").alias("season"), ratio.alias("ratio")).groupBy("season").agg(F.avg("ratio").alias("index"))
+    return (totals.select("until", F.month("month").alias("season"), ratio.alias("ratio"))
+            .groupBy("until", "season").agg(F.avg("ratio").alias("index")))
 
 
-def _forecasts(units: DataFrame, products: DataFrame, last: dt.date, ahead: int) -> DataFrame:
-    """Forecasts of each product for the ``ahead`` months after ``last``, from units up to ``last``."""
-    past = units.where(F.col("month") <= F.lit(last))
-    seasons = F.broadcast(_seasons(past.groupBy("month").agg(F.sum("units").alias("units"))))
+def forecasts(units: DataFrame, products: DataFrame, until: Sequence[dt.date], ahead: int) -> DataFrame:
+    """Forecasts of each product for the ``ahead`` months after each month ``until`` which orders are known."""
+    known = F.explode(F.array(*[F.lit(month) for month in until])).alias("until")
+    past = units.select("*", known).where(F.col("month") <= F.col("until"))
+    seasons = F.broadcast(_seasons(past.groupBy("until", "month").agg(F.sum("units").alias("units"))))  # 12 rows for each
     index = F.coalesce("index", F.lit(1.0))
-    since = F.add_months(F.lit(last), 1 - LEVEL_MONTHS)
-    first = past.agg(F.min("month")).first()[0]
-    months = LEVEL_MONTHS if first is None else min(LEVEL_MONTHS, (last.year - first.year) * 12 + last.month - first.month + 1)
-    recent = (past.where(F.col("month") >= since).join(seasons, F.month("month") == F.col("season"), "left")
-              .groupBy("product_code").agg((F.sum(F.col("units") / index) / months).alias("level")))
-    wanted = products.select("product_code", F.explode(F.sequence(F.lit(1), F.lit(ahead))).alias("step")).select(
-        "product_code", F.add_months(F.lit(last), F.col("step")).alias("month"))
-    return (wanted.join(recent, "product_code", "left").join(seasons, F.month("month") == F.col("season"), "left")
-            .select("product_code", "month",
+    first = units.agg(F.min("month")).first()[0] or until[0]
+    months = F.least(F.lit(LEVEL_MONTHS), F.months_between("until", F.lit(first)).cast("int") + 1)
+    recent = (past.where(F.col("month") > F.add_months("until", -LEVEL_MONTHS)).withColumn("season", F.month("month"))
+              .join(seasons, ["until", "season"], "left")
+              .groupBy("until", "product_code").agg(F.sum(F.col("units") / index / months).alias("level")))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(ahead))).alias("step")
+    wanted = products.select("product_code", known).select("*", steps).withColumn("month", F.add_months("until", F.col("step")))
+    return (wanted.withColumn("season", F.month("month")).join(recent, ["until", "product_code"], "left")
+            .join(seasons, ["until", "season"], "left")
+            .select("product_code", "until", "month",
                     F.greatest(F.coalesce("level", F.lit(0.0)) * index, F.lit(0.0)).alias("forecast_units")))
 
 
@@ -54,29 +59,21 @@ def demand_forecast(lines: DataFrame, ahead: int = 3) -> DataFrame:
     """Forecast units of every product for the next months, and for the last ones as a test of the method.
 
     The last ``ahead`` months are forecast from the orders before them and stand
-    beside their actual units; the months after them use all orders.
+    beside their actual units; the months after them use all orders. No dated line,
+    no rows.
     """
     units = monthly_units(lines).persist()
     products = lines.where(F.col("product_code").isNotNull()).select("product_code").distinct()
     last = lines.agg(F.max("order_ts")).first()[0]
-    if last is None:
-        return products.select("product_code", _month_end(F.lit(None).cast("date")), F.lit(None).cast("boolean").alias("is_backtest"),
-                               F.lit(None).cast("long").alias("actual_units"), F.lit(0.0).alias("forecast_units")).limit(0)
-    month = dt.date(last.year, last.month, 1)
-    before = _months_back(month, ahead)
-    tested = _forecasts(units, products, before, ahead).join(units, ["product_code", "month"], "left").select(
-        "product_code", _month_end(F.col("month")), F.lit(True).alias("is_backtest"),
-        F.coalesce("units", F.lit(0)).alias("actual_units"), "forecast_units")
-    coming = _forecasts(units, products, month, ahead).select(
-        "product_code", _month_end(F.col("month")), F.lit(False).alias("is_backtest"),
-        F.lit(None).cast("long").alias("actual_units"), "forecast_units")
-    return tested.union(coming)
+    month = dt.date(last.year, last.month, 1) if last else dt.date(1970, 1, 1)
+    before = months_back(month, ahead)
+    found = forecasts(units, products if last else products.limit(0), [before, month], ahead)
+    tested = F.col("until") == F.lit(before)
+    return found.join(units, ["product_code", "month"], "left").select(
+        "product_code", F.last_day("month").alias("month_end"), tested.alias("is_backtest"),
+        F.when(tested, F.coalesce("units", F.lit(0))).alias("actual_units"), "forecast_units")
 
 
-def _month_end(month: Column) -> Column:
-    return F.last_day(month).alias("month_end")
-
-
-def _months_back(month: dt.date, n: int) -> dt.date:
+def months_back(month: dt.date, n: int) -> dt.date:
     number = month.year * 12 + month.month - 1 - n
     return dt.date(number // 12, number % 12 + 1, 1)

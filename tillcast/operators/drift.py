@@ -1,4 +1,4 @@
-"""Feature drift between an earlier and a recent period.
+"""Feature drift: between an earlier and a recent period, and between training and scoring requests.
 
 For every feature, decile edges are taken from the earlier period (one
 sketch-based aggregation over all features), each row is placed in a bucket
@@ -9,6 +9,9 @@ compares the two periods' bucket shares:
 
 A PSI of 0.2 or more is the usual sign that a model should be retrained.
 Bucket counts are combined map-side, so the work is one pass over the rows.
+
+Requests are compared with the range and mean of each feature in training. That
+profile has one row for each feature, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -53,3 +56,31 @@ def population_stability(df: DataFrame, features: Sequence[str], recent: str = "
                  F.sum((F.col("p_r") - F.col("p_e")) * F.log(F.col("p_r") / F.col("p_e"))).alias("psi"))
             .withColumn("drifted", F.col("psi") >= F.lit(threshold))
             .orderBy("position"))
+
+
+def training_profile(model_input: DataFrame) -> DataFrame:
+    """Per feature position (from 0): number, mean, smallest and largest of its known training values."""
+    entries = model_input.select(F.posexplode("features").alias("feature", "value"))
+    return entries.groupBy("feature").agg(F.count("value").alias("n_training"), F.avg("value").alias("training_mean"),
+                                          F.min("value").alias("smallest"), F.max("value").alias("largest"))
+
+
+def request_drift(aligned: DataFrame, profile: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How the values that callers send compare with those that the model was trained on.
+
+    ``aligned`` has each record's values in feature order. Values are compared in
+    single precision, as the model sees them. ``share_outside`` is the share of known
+    request values outside the training range, its ends included in the range. Means
+    and share are missing where there is nothing to compare.
+    """
+    names = aligned.sparkSession.createDataFrame(list(enumerate(features)), "feature int, feature_name string")
+    known = F.broadcast(names.join(profile, "feature", "left"))  # one row a feature
+    sent = aligned.select(F.posexplode(F.transform("values", lambda v: v.cast("float"))).alias("feature", "value"))
+    outside = (F.col("value") < F.col("smallest")) | (F.col("value") > F.col("largest"))
+    compared = sent.join(known.select("feature", "smallest", "largest"), "feature").groupBy("feature").agg(
+        F.count("value").alias("n_request"), F.count_if(F.col("value").isNull()).alias("n_request_null"),
+        F.avg("value").alias("request_mean"), F.avg(outside.cast("double")).alias("share_outside"))
+    return known.join(compared, "feature", "left").select(
+        (F.col("feature") + 1).alias("position"), "feature_name",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_request", "n_request_null", "n_training")],
+        "request_mean", "training_mean", "share_outside")

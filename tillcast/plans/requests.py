@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators import drift
 from tillcast.operators import requests as rq
 from tillcast.operators.model_input import feature_manifest
+from tillcast.plans.preparation import model_input_table
 from tillcast.session import new_run_dir
 from tillcast.sources.tables import order_lines, request_log
 from tillcast.spec import SalesSpec
@@ -64,3 +66,10 @@ def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response bodies of accepted requests from the stand-in predictor."""
     parsed, manifest = _parsed(spark, data_dir)
     return rq.stand_in_responses(parsed, manifest)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that callers send, compared with the training values of each feature."""
+    parsed, manifest = _parsed(spark, data_dir)
+    profile = drift.training_profile(model_input_table(spark, data_dir))
+    return drift.request_drift(rq.align_request_features(parsed, manifest), profile, manifest)
