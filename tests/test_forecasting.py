@@ -20,6 +20,15 @@ def test_population_stability(spark):
     assert (out["same"].n_earlier, out["same"].n_recent) == (2000, 505)
 
 
+def test_drift_counts_buckets_where_the_rows_are(spark):
+    """Rows aren't multiplied by the number of features, and edges belong to the bucket below."""
+    df = spark.createDataFrame([(i % 2 == 1, float(i // 2 % 4)) for i in range(80)], "is_recent boolean, x double")
+    found = population_stability(df, ["x"])
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    row = found.first()
+    assert (row.n_earlier, row.n_recent, row.drifted) == (40, 40, False) and row.psi == 0
+
+
 def test_ar1_matches_least_squares(spark):
     # Made-up series: AR(1) per customer with different coefficients, a
     # customer too short to fit, and lines without a customer or a sale.

@@ -8,7 +8,8 @@ compares the two periods' bucket shares:
     PSI = sum over buckets of (recent - earlier) * ln(recent / earlier)
 
 A PSI of 0.2 or more is the usual sign that a model should be retrained.
-Bucket counts are combined map-side, so the work is one pass over the rows.
+Each task counts its rows' buckets and hands on only the counts, so the work is
+one pass over the rows.
 
 Requests are compared with the range and mean of each feature in training. That
 profile has one row for each feature, whatever the number of rows.
@@ -16,8 +17,10 @@ profile has one row for each feature, whatever the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +37,28 @@ def population_stability(df: DataFrame, features: Sequence[str], recent: str = "
     early = df.filter(~F.col(recent))
     edges_row = early.agg(*[F.percentile_approx(F.col(f"`{n}`").cast("double"), probs, 10000).alias(f"e{i}")
                             for i, n in enumerate(features)]).first()
-    entries = []
-    for i, n in enumerate(features):
-        edges = sorted(set(float(e) for e in (edges_row[i] or [])))
-        v = F.col(f"`{n}`").cast("double")
-        bucket = F.when(v.isNull() | F.isnan(v), F.lit(-1)).otherwise(
-            F.size(F.filter(F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>"),
-                            lambda e: e < v)))
-        entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("feature_name"),
-                                bucket.alias("bucket")))
-    counts = (df.select(F.col(recent).alias("_recent"), F.inline(F.array(*entries)))
-              .groupBy("position", "feature_name", "bucket")
-              .agg(F.count_if(~F.col("_recent")).alias("n_e"), F.count_if(F.col("_recent")).alias("n_r")))
+    edges = [np.array(sorted(set(e or [])), float) for e in edges_row]
+    values = [F.col(f"`{n}`").cast("double").alias(f"v{i}") for i, n in enumerate(features)]
+
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # By feature, bucket (the first one is that of missing values) and period.
+        counts = np.zeros((len(edges), bins + 1, 2), np.int64)
+        for batch in batches:
+            period = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for i, e in enumerate(edges):
+                v = batch.column(i + 1).to_numpy(zero_copy_only=False)
+                bucket = np.where(np.isnan(v), 0, np.searchsorted(e, v) + 1)
+                counts[i] += np.bincount(2 * bucket + period, minlength=2 * (bins + 1)).reshape(-1, 2)
+        feature, bucket = np.nonzero(counts.sum(axis=2))
+        found = counts[feature, bucket]
+        yield pa.RecordBatch.from_arrays([pa.array(feature + 1, pa.int32()), pa.array(bucket, pa.int32()),
+                                          pa.array(found[:, 0]), pa.array(found[:, 1])], ["position", "bucket", "n_e", "n_r"])
+
+    names = F.array(*[F.lit(n) for n in features])
+    counts = (df.where(F.col(recent).isNotNull()).select(F.col(recent), *values)
+              .mapInArrow(count_buckets, "position int, bucket int, n_e long, n_r long")
+              .groupBy("position", "bucket").agg(F.sum("n_e").alias("n_e"), F.sum("n_r").alias("n_r"))
+              .withColumn("feature_name", F.get(names, F.col("position") - 1)))
     totals = counts.groupBy("position").agg(F.sum("n_e").alias("t_e"), F.sum("n_r").alias("t_r"))
     shares = counts.join(totals, "position").select(
         "position", "feature_name", "t_e", "t_r",
