@@ -17,8 +17,7 @@ import os
 from collections.abc import Iterator
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -41,40 +40,34 @@ class LineChanges(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.lines = handle.getListState("lines", STATE)
 
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
         known = {line[0]: list(line) for line in self.lines.get()}
         before = {}
-        for frame in rows:
-            for row in frame.itertuples(index=False):
-                line = known.get(row.order_line_number)
-                if row.order_line_number not in before:
-                    before[row.order_line_number] = None if line is None else tuple(line)
-                if line is None:
-                    line = known[row.order_line_number] = [row.order_line_number] + [None] * (2 * len(VALUES))
-                for i, name in enumerate(VALUES):
-                    value = getattr(row, name)
-                    if not pd.isna(value) and (line[2 * i + 1] is None or row.row_id >= line[2 * i + 1]):
-                        line[2 * i + 1:2 * i + 3] = row.row_id, value
-        self.lines.put([_plain(line) for line in known.values()])
-        changes = [_share(line, -1) for line in before.values() if line is not None]
-        changes += [_share(known[number], 1) for number in before]
-        yield pd.DataFrame(changes, columns=[c.split()[0] for c in CHANGES.split(", ")])
+        for row in rows:
+            number = row.order_line_number
+            line = known.get(number)
+            if number not in before:
+                before[number] = None if line is None else tuple(line)
+            if line is None:
+                line = known[number] = [number] + [None] * (2 * len(VALUES))
+            for i, name in enumerate(VALUES):
+                value = row[name]
+                if value is not None and value == value and (line[2 * i + 1] is None or row.row_id >= line[2 * i + 1]):
+                    line[2 * i + 1:2 * i + 3] = row.row_id, value
+        self.lines.put([tuple(line) for line in known.values()])
+        for number, line in before.items():
+            if line is not None:
+                yield _share(line, -1)
+            yield _share(known[number], 1)
 
     def close(self) -> None:
         pass
 
 
-def _plain(line: list) -> tuple:
-    number, month_load, month, product_load, product, quantity_load, quantity, value_load, value = line
-    def whole(x: Any) -> int | None:
-        return None if x is None else int(x)
-    return (int(number), whole(month_load), month, whole(product_load), product, whole(quantity_load), whole(quantity),
-            whole(value_load), None if value is None else float(value))
-
-
-def _share(line: tuple | list, sign: int) -> tuple:
+def _share(line: tuple | list, sign: int) -> Row:
     month, product, quantity, value = line[2::2]
-    return month, product, sign, sign * int(quantity or 0), sign * float(value or 0.0)
+    return Row(month_end=month, product_line=product, n_lines=sign, units=sign * (quantity or 0),
+               order_value=sign * (value or 0.0))
 
 
 def start_order_totals(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
@@ -84,8 +77,8 @@ def start_order_totals(stream: DataFrame, folder: str, checkpoint: str, availabl
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     lines = readable_lines(stream).select(
         "row_id", "order_number", "order_line_number", month_end(F.col("order_ts")).alias("month_end"), "product_line",
-        F.col("quantity").cast("double").alias("quantity"), "order_value")
-    changes = lines.groupBy("order_number").transformWithStateInPandas(LineChanges(), CHANGES, "Update", "None")
+        F.col("quantity").cast("long").alias("quantity"), F.col("order_value").cast("double").alias("order_value"))
+    changes = lines.groupBy("order_number").transformWithState(LineChanges(), CHANGES, "Update", "None")
 
     def update(batch: DataFrame, number: int) -> None:
         rows = batch.withColumn("order_value", F.col("order_value").cast(AMOUNT))
