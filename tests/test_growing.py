@@ -1,8 +1,10 @@
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import BarrierTaskContext
+from pyspark.sql import functions as F
 
 from tillcast.modeling import growing, trees
 from tillcast.modeling.exchange import Exchange
@@ -60,3 +62,46 @@ def test_searches_keep_each_fit_in_one_task(spark, tiny_dir, monkeypatch):
     assert data.tasks > data.search_tasks == 1
     assert trees.cross_validate(data, candidates, ts.folds) == pytest.approx(want, rel=1e-9)
     ts.fits.pop("binned")
+
+
+def _binned(spark, partitions):
+    rows = spark.range(6000).select(F.col("id").alias("row_id"), F.lit(0).alias("part"), F.col("id").alias("label"), F.array(
+        F.when(F.col("id") % 3 > 0, F.col("id").cast("float")), F.lit(None).cast("float")).alias("features"))
+    return trees.bin_rows(rows.repartition(partitions), ["a", "b"], None)
+
+
+def test_bin_edges_are_quantiles_however_the_rows_lie(spark):
+    known = np.array([i for i in range(6000) if i % 3], np.float32)
+    exact = known[np.ceil(trees._shares(64) * len(known)).astype(int) - 1]
+    for partitions in (1, 7):
+        edges = _binned(spark, partitions).edges
+        assert edges[0].tolist() == [*exact[exact > known[0]].tolist(), np.nextafter(known[-1], np.float32(np.inf))]
+        assert not len(edges[1])
+
+
+def test_tasks_pass_on_few_values_for_bin_edges(spark):
+    """Each task merges bounded summaries: half a million rows still give quantiles within one in ten thousand."""
+    rows = spark.range(0, 500_000, 1, 3).select(F.array(F.col("id").cast("float")).alias("features"))
+    inner = trees._edges(rows, 1, 64, None)[0][:-1]
+    assert np.abs(inner / 500_000 - trees._shares(64)).max() <= 1e-4
+
+
+def test_scores_follow_the_nodes():
+    rng = np.random.default_rng(5)
+    codes, _, (_, _, grown, _) = _grown(False)
+    batches = [trees._batch(i, np.arange(len(t.feature)), t.rows, t.feature, t.bin + 0.5, t.missing_left, t.left, t.right,
+                            t.value, t.gain) for i, t in enumerate(grown)]
+    x = np.where(codes == 63, np.nan, codes).astype(np.float32)[rng.integers(0, len(codes), 5000)]
+    want = []
+    for row in x[:300]:
+        total = 0.0
+        for t in grown:
+            node = 0
+            while t.feature[node] != growing.LEAF:
+                v = row[t.feature[node]]
+                to_left = t.missing_left[node] if np.isnan(v) else v < t.bin[node] + 0.5
+                node = t.left[node] if to_left else t.right[node]
+            total += t.value[node]
+        want.append(total)
+    model = trees.TreeModel(list("abcde"), None, pa.Table.from_batches(batches))
+    assert model.scorer()(np.ascontiguousarray(x.T))[:300].tolist() == want
