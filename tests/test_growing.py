@@ -33,6 +33,27 @@ def test_joint_counting_gives_the_same_trees(monkeypatch, forest):
     assert np.array_equal(plain[3], joint[3])
 
 
+@pytest.mark.parametrize("forest", [False, True])
+def test_wide_levels_give_the_same_trees(monkeypatch, forest):
+    """Levels with many nodes look up each row's split instead of comparing whole columns."""
+    monkeypatch.setattr(growing, "FEW_NODES", 1 << 30)
+    compared = _grown(forest)[2]
+    monkeypatch.setattr(growing, "FEW_NODES", 0)
+    looked_up = _grown(forest)[2]
+    for a, b in zip(compared[2], looked_up[2], strict=True):
+        assert all(np.array_equal(getattr(a, n), getattr(b, n), equal_nan=n == "value") for n in vars(a))
+    assert np.array_equal(compared[3], looked_up[3])
+
+
+def test_each_feature_lies_in_one_piece():
+    """Splits compare whole columns, which takes many times longer where values lie apart."""
+    codes = np.random.default_rng(1).integers(0, 5, (1000, 3)).astype(np.uint8)
+    how = growing.Growth(1, 3, 0.1, 42, 64)
+    grower = growing.Grower(codes, np.arange(1000.0), np.arange(1000) % 5 > 0, np.full(3, 4), how, lambda x: x, 0)
+    assert grower.codes.flags.c_contiguous
+    assert np.array_equal(grower.codes.T, codes[grower.order])
+
+
 @pytest.mark.parametrize("reachable", [True, False])
 def test_tasks_add_up_arrays_without_a_wait(spark, reachable):
     ship_package(spark)
