@@ -85,6 +85,12 @@ def test_searches_keep_each_fit_in_one_task(spark, tiny_dir, monkeypatch):
     ts.fits.pop("binned")
 
 
+def test_a_single_fit_spreads_over_several_tasks(spark):
+    rows = spark.range(450_000).select(F.col("id").alias("row_id"), F.lit(0).alias("part"), F.col("id").alias("label"),
+                                       F.array(F.col("id").cast("float")).alias("features"))
+    assert trees.bin_rows(rows, ["a"], None).tasks == 3
+
+
 def _binned(spark, partitions):
     rows = spark.range(6000).select(F.col("id").alias("row_id"), F.lit(0).alias("part"), F.col("id").alias("label"), F.array(
         F.when(F.col("id") % 3 > 0, F.col("id").cast("float")), F.lit(None).cast("float")).alias("features"))
