@@ -31,6 +31,17 @@ def test_feature_table_matches_brute_force(spark, tiny_dir, odd_dir, folder, seg
     _compare(got, want)
 
 
+def test_wanted_columns_travel_with_the_lines(spark, odd_dir):
+    """Without texts to add, the lines aren't joined to their features by row id."""
+    df = spark.read.parquet(os.path.join(odd_dir, "order_lines.parquet"))
+    narrow = feature_table(df, columns=["MSRP"])
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "Join [row_id" not in plan
+    assert narrow.columns == ["row_id", "SALES", "MSRP", "order_ts", *SalesSpec().derived_columns]
+    whole = feature_table(df).select(narrow.columns)
+    assert narrow.exceptAll(whole).isEmpty() and narrow.count() == whole.count()
+
+
 def _ramp(spark, n=100, same_date=False, shuffle=False):
     # Made-up rows: one customer, sales 10, 20, ..., every second day.
     base = pd.Timestamp("2003-01-01")

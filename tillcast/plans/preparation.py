@@ -34,7 +34,7 @@ def model_input_table(spark: SparkSession, data_dir: str, spec: SalesSpec = Sale
     """Labelled lines as (row_id, label, features array<float>) in manifest order."""
     lines = order_lines(spark, data_dir)
     manifest = mi.feature_manifest(lines.schema, spec)
-    return mi.model_input_table(feat.feature_table(lines, spec), manifest, spec)
+    return mi.model_input_table(feat.feature_table(lines, spec, columns=manifest), manifest, spec)
 
 
 def impute_feature_means(spark: SparkSession, data_dir: str, spec: SalesSpec = SalesSpec()) -> DataFrame:
