@@ -1,12 +1,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import clean_order_lines, order_totals
 from tillcast.sources.tables import order_lines, stream_table
-from tillcast.streaming.order_totals import live_order_totals, read_order_totals, start_order_totals
+from tillcast.streaming.order_totals import LOADS, _in_lists, live_order_totals, read_order_totals, start_order_totals
 
 
 def _rows(df):
@@ -68,3 +69,17 @@ def test_totals_follow_late_moved_and_missing_values(spark, tiny_dir):
 
 def test_live_totals_equal_the_batch_totals(spark, odd_dir):
     _same(live_order_totals(spark, odd_dir), order_totals(clean_order_lines(order_lines(spark, odd_dir))))
+
+
+def test_loads_that_share_a_state_travel_in_one_row():
+    """Made-up loads: two of one order, one of its neighbour, and two without an order number."""
+    loads = {"orders": [1, 1, 2, None, 1, None], "order_number": [8, 9, 16, None, 8, None],
+             "order_line_number": [1, 1, 1, 1, None, 1], "row_id": [1, 2, 3, 4, 5, 4], "month_end": [None] * 6,
+             "product_line": ["Ships", None, "", "Ships", "Toys", "Ships"], "quantity": [1, 2, None, 4, 5, 4],
+             "order_value": [1.5, None, 3.0, 4.0, 5.0, 4.0]}
+    batch = pa.RecordBatch.from_pydict(loads)
+    rows = {r["orders"]: r for b in _in_lists(iter([batch, batch.slice(0, 0)])) for r in b.to_pylist()}
+    assert rows.keys() == {1, 2, None}
+    for group, row in rows.items():
+        at = [i for i, g in enumerate(loads["orders"]) if g == group]
+        assert {c: row[c] for c in LOADS} == {c: [loads[c][i] for i in at] for c in LOADS}
