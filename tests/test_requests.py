@@ -54,6 +54,21 @@ def test_copies_are_one_request(spark):
     assert sorted((r.request_id, r.status) for r in out) == [(1, "ok"), (2, "rejected")]
 
 
+def test_kinds_of_values(spark):
+    # Made-up request bodies with each kind of value, and text that is no decimal number.
+    parsed = _parse(spark, ['{"a":"1e2","b":12345678901234567890,"c":false}', '[{"a":-0.5,"b":null},{"a":"+.5"}]',
+                            '{"a":" 1"}', '{"a":"NaN"}', '{"a":"1d"}', '{"a":[1]}', '[null]', '{"a":1} 2'])
+    aligned = rq.align_request_features(parsed, MANIFEST)
+    assert {(r.request_id, r.position): r["values"] for r in aligned.collect()} == {
+        (0, 0): [100.0, 12345678901234567890.0, 0.0], (1, 0): [-0.5, None, 0.0], (1, 1): [0.5, None, 0.0]}
+
+
+def test_alignment_parses_each_body_once(spark):
+    """A body is read in two forms to find text after its end, and not again to leave out rejected requests."""
+    aligned = rq.align_request_features(_parse(spark, ['{"a":1}']), MANIFEST)
+    assert aligned._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_request_log_matches_brute_force(spark, tiny_dir, odd_dir, folder):
     data = tiny_dir if folder == "tiny" else odd_dir
