@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute_requests as br
 from tillcast.operators import requests as rq
@@ -113,3 +114,12 @@ def test_drift_without_requests_or_training_rows(spark):
     nothing = spark.createDataFrame([], "features array<float>")
     rows = request_drift_of(aligned, training_profile(nothing), ["a", "b"]).orderBy("position").collect()
     assert [tuple(r)[2:] for r in rows] == [(1, 0, 0, 1.0, None, None), (0, 1, 0, None, None, None)]
+
+
+def test_request_drift_reads_the_training_values_once(spark):
+    """Two features, one of them without training values; made-up requests have values of the first."""
+    training = spark.range(1, 4).select(F.array(F.col("id").cast("float"), F.lit(None).cast("float")).alias("features"))
+    aligned = spark.createDataFrame([(1, 0, [2.0, None]), (1, 1, [9.0, None])], "request_id long, position int, values array<double>")
+    drift = request_drift_of(aligned, training_profile(training), ["a", "b"])
+    assert drift._jdf.queryExecution().optimizedPlan().toString().count("Range (") <= 1
+    assert sorted(map(tuple, drift.collect())) == [(1, "a", 2, 0, 3, 5.5, 2.0, 0.5), (2, "b", 0, 2, 0, None, None, None)]

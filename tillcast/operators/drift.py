request_drift: work out the training values once

Symptom: request_drift took 1,363 CPU seconds per GB; two of its three largest stages did the same work.
Evidence: The profile of the training values is used twice, with other columns each time, so Spark built the whole feature table for each use (28 CPU seconds each in the last stage alone).
Fix: The profile, one row for each feature, is read once and both uses share it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3109 -> 1501 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.50 GB, longest task 145 -> 41 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 16464 -> 6184 s, shuffle 14.04 -> 14.04 GB, spill 0.04 -> 0.02 GB, read 10.49 -> 9.06 GB, longest task 143 -> 51 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 3156 -> 1198 s, shuffle 2.31 -> 2.31 GB, spill 0.02 -> 0.01 GB, read 1.72 -> 1.49 GB, longest task 137 -> 43 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -86,7 +86,10 @@ def request_drift(aligned: DataFrame, profile: DataFrame, features: Sequence[str
     request values outside the training range, its ends included in the range. Means
     and share are missing where there is nothing to compare.
     """
-    names = aligned.sparkSession.createDataFrame(list(enumerate(features)), "feature int, feature_name string")
+    spark = aligned.sparkSession
+    names = spark.createDataFrame(list(enumerate(features)), "feature int, feature_name string")
+    # Used twice below. Without this, Spark would work out the whole training table for each use.
+    profile = spark.createDataFrame(profile.collect(), profile.schema)
     known = F.broadcast(names.join(profile, "feature", "left"))  # one row a feature
     sent = aligned.select(F.posexplode(F.transform("values", lambda v: v.cast("float"))).alias("feature", "value"))
     outside = (F.col("value") < F.col("smallest")) | (F.col("value") > F.col("largest"))
